@@ -54,6 +54,10 @@ def duck(sql: str, folder: str, tables: list[str]):
 
 
 def _norm(v, places=9):
+    import datetime as _dt
+
+    if isinstance(v, _dt.datetime) and v.tzinfo is not None:
+        return v.astimezone(_dt.timezone.utc).replace(tzinfo=None)
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
