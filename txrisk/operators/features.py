@@ -91,6 +91,7 @@ def card_row_features(df: DataFrame) -> DataFrame:
     vs = [_clean(F.col(c)) for c in V_COLS]
     n = sum((v.isNotNull().cast("int") for v in vs), F.lit(0))
     total = sum((F.coalesce(v, F.lit(0.0)) for v in vs), F.lit(0.0))
+    squares = sum((F.coalesce(v * v, F.lit(0.0)) for v in vs), F.lit(0.0))
     out = df.select(
         "*",
         F.log1p(amount).alias("amount_log"),
@@ -99,13 +100,16 @@ def card_row_features(df: DataFrame) -> DataFrame:
         day.alias("day"),
         n.alias("_pca_n"),
         total.alias("pca_sum"),
+        squares.alias("_pca_sq"),
         F.greatest(*vs).alias("pca_max"),
         F.least(*vs).alias("pca_min"),
     )
-    out = out.withColumn("pca_mean", F.when(F.col("_pca_n") > 0, F.col("pca_sum") / F.col("_pca_n")))
-    sq = sum((F.coalesce((v - F.col("pca_mean")) * (v - F.col("pca_mean")), F.lit(0.0)) for v in vs), F.lit(0.0))
+    mean = F.col("pca_sum") / F.col("_pca_n")
+    # Sample variance from the sums; clamped at 0 against rounding.
+    var = F.greatest((F.col("_pca_sq") - F.col("_pca_n") * mean * mean) / (F.col("_pca_n") - 1), F.lit(0.0))
     return (
-        out.withColumn("pca_std", F.when(F.col("_pca_n") > 1, F.sqrt(sq / (F.col("_pca_n") - 1))))
+        out.withColumn("pca_mean", F.when(F.col("_pca_n") > 0, mean))
+        .withColumn("pca_std", F.when(F.col("_pca_n") > 1, F.sqrt(var)))
         .withColumn("hour_sin", F.sin(F.lit(TWO_PI) * F.col("hour") / 24.0))
         .withColumn("hour_cos", F.cos(F.lit(TWO_PI) * F.col("hour") / 24.0))
         .withColumn("day_sin", F.sin(F.lit(TWO_PI) * F.col("day") / 7.0))
@@ -114,7 +118,7 @@ def card_row_features(df: DataFrame) -> DataFrame:
         .withColumn("is_business_hours", (F.col("hour") >= 9) & (F.col("hour") <= 17))
         .withColumn("amount_x_pca_sum", amount * F.col("pca_sum"))
         .withColumn("amount_x_pca_mean", amount * F.col("pca_mean"))
-        .drop("_pca_n")
+        .drop("_pca_n", "_pca_sq")
     )
 
 
