@@ -90,3 +90,22 @@ def test_classification_report_rows(spark):
     assert rep["1"].precision == 0.5 and rep["1"].recall == 0.5 and rep["1"].support == 2
     assert abs(rep["0"].recall - 2 / 3) < 1e-12
     assert rep["accuracy"].precision == 0.6 and rep["accuracy"].support == 5
+
+
+def test_named_reports_equal_the_dataframe_jobs(spark):
+    from txrisk.plans import report_jobs
+
+    folder = sf_dir("sf0.01")
+    pairs = {
+        "approval_funnel": log_jobs.approval_funnel,
+        "loss_rate_by_score_decile": log_jobs.loss_by_decile,
+        "threshold_tradeoff": log_jobs.threshold_tradeoff,
+    }
+    for name, job in pairs.items():
+        rows_equal(report_jobs.run_report(spark, folder, name).collect(), job(spark, folder).collect())
+    aging = report_jobs.run_report(spark, folder, "review_queue_aging").collect()
+    assert [r.id for r in aging] == [r.id for r in sorted(log_jobs.review_queue_aging(spark, folder).collect(), key=lambda r: r.queue_position)]
+    with pytest.raises(ValueError):
+        report_jobs.run_named_reports(spark, folder, "no_such_report")
+    every = report_jobs.run_named_reports(spark, folder)
+    assert {r.report for r in every.select("report").distinct().collect()} == set(report_jobs.REPORTS)
