@@ -1,12 +1,14 @@
 """Gradient-boosted trees with early stopping by validation AUC, and Platt calibration.
 
 MLlib's GBT grows tree m from seed + m, so a fit with a larger iteration
-budget repeats the trees of a smaller one. Early stopping therefore fits
-growing budgets, scores every prefix of the ensemble on the validation split
+budget repeats the trees of a smaller one. Early stopping therefore fits a
+first budget and, only when the best prefix is too close to its end, the
+full budget once; it scores every prefix of the ensemble on the validation split
 in one pass (a pandas UDF over the broadcast node arrays emits one margin per
 prefix), computes the AUC of every prefix at once, and stops when the best
-prefix is 50 rounds behind the budget. The kept model is a refit at the best
-round, which reproduces the first `best` trees exactly.
+prefix is 50 rounds behind the budget. The kept model is the saved model
+truncated to its first `best` trees, which a `best`-tree fit would reproduce
+exactly.
 """
 
 from __future__ import annotations
@@ -121,7 +123,8 @@ def fit_with_early_stopping(train: DataFrame, valid: DataFrame, p: GBTParams, we
                 best, best_auc = r, a
         if best + p.patience <= budget or budget >= p.max_trees:
             break
-        budget = min(max(2 * budget, best + p.patience), p.max_trees)
+        # Trees do not depend on the budget, so one refit at the cap covers every later check.
+        budget = p.max_trees
     last = min(best + p.patience, budget)
     history = [(r, a) for r, a in hist if r <= last]
     if best < len(ens.trees):
