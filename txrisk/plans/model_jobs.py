@@ -74,7 +74,15 @@ def _phase(started: float, what: str) -> None:
     logging.getLogger("txrisk.training").info("%s done after %.1f s", what, time.time() - started)
 
 
-def train_bundle(spark: SparkSession, folder: str, kind: str, path: str) -> DataFrame:
+def train_bundle(
+    spark: SparkSession,
+    folder: str,
+    kind: str,
+    path: str,
+    primary: boosting.GBTParams = boosting.PRIMARY,
+    secondary: boosting.GBTParams = boosting.SECONDARY,
+    forest_trees: int = 200,
+) -> DataFrame:
     """Train, calibrate, evaluate and save both classifiers and the isolation forest."""
     started = time.time()
     work = work_path(spark, "training", fresh=True)
@@ -110,7 +118,7 @@ def train_bundle(spark: SparkSession, folder: str, kind: str, path: str) -> Data
     # The two classifiers are independent: fit them as concurrent Spark jobs.
     from concurrent.futures import ThreadPoolExecutor
 
-    specs = (("gbt_primary", boosting.PRIMARY, "w_bal"), ("gbt_secondary", boosting.SECONDARY, "w_pos"))
+    specs = (("gbt_primary", primary, "w_bal"), ("gbt_secondary", secondary, "w_pos"))
     with ThreadPoolExecutor(max_workers=len(specs)) as pool:
         fitted = list(pool.map(lambda spec: fit_one(*spec), specs))
     test_scored = te
@@ -130,7 +138,7 @@ def train_bundle(spark: SparkSession, folder: str, kind: str, path: str) -> Data
         }
         bundle_io.save_classifier(spark, path, name, res.model, meta)
         results.append((name, cal_m["test_rows"], cal_m["roc_auc"], cal_m["average_precision"]))
-    forest = isolation.fit_forest(tr, [F.col("position")], trees=200, sample_size=256, seed=SEED)
+    forest = isolation.fit_forest(tr, [F.col("position")], trees=forest_trees, sample_size=256, seed=SEED)
     s_train = tr.select(isolation.isolation_score_column(forest).alias("s"))
     offset = s_train.agg(F.percentile_approx("s", 0.98, 100000).alias("o")).first()["o"]
     contamination = s_train.agg(F.avg((F.col("s") > F.lit(offset)).cast("double"))).first()[0]
@@ -144,7 +152,7 @@ def train_bundle(spark: SparkSession, folder: str, kind: str, path: str) -> Data
         spark,
         path,
         forest,
-        {"kind": kind, "feature_count": len(state.names), "trees": 200, "sample_size": 256, "offset": forest.offset,
+        {"kind": kind, "feature_count": len(state.names), "trees": forest_trees, "sample_size": 256, "offset": forest.offset,
          "contamination": contamination, **if_m},
     )
     results.append(("isolation_forest", if_m["test_rows"], if_m["roc_auc"], if_m["average_precision"]))
