@@ -108,6 +108,7 @@ def test_policy_cases(spark):
 def test_narrative_text(spark):
     from txrisk.functions.contributions import narrative
 
+    # Made-up decisions: one with drivers and reasons, one with neither and an unknown action.
     df = spark.createDataFrame(
         [("txn_123", "decline", "high", ["HIGH_FRAUD_SCORE", "RECENT_DELINQUENCY"], 0.91,
           [("V4", 0.0, 0.3, -0.3), ("V14", 0.0, 2.1, 2.1), ("Amount", 0.0, 1.5, 1.5), ("V1", 0.0, 0.1, 0.1)]),
