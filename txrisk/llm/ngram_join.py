@@ -38,7 +38,7 @@ FILTER_BITS = 26
 #: Documents for each range of shingle hashes that one task handles at a time.
 DOCUMENTS_PER_RANGE = 2048
 #: Shingles that a task gathers before it deals them out.
-CHUNK = 2_000_000
+CHUNK = 1_000_000
 #: Members of each family that all others are compared with first.
 HUBS = 8
 #: Sets of a family that one task holds at a time.
@@ -202,7 +202,7 @@ def pairs_by_rare_shingle(texts: DataFrame, width: int, limit: Threshold, range_
                     continue
                 seen.add(key)
                 rare = tokens[~in_filter(frequent.value, tokens)][: limit.prefix(len(tokens))]
-                held.append((rare, np.full(len(rare), key, np.int64), np.full(len(rare), len(tokens), np.int32), np.arange(len(rare), dtype=np.int32)))
+                held.append((rare, np.full(len(rare), key, np.int64), np.full(len(rare), len(tokens), np.int32), np.minimum(np.arange(len(rare)), 65535).astype(np.uint16)))
                 size += len(rare)
                 if size >= CHUNK:
                     yield from flush()
@@ -212,7 +212,7 @@ def pairs_by_rare_shingle(texts: DataFrame, width: int, limit: Threshold, range_
 
     def meet(table: pa.Table) -> pa.Table:
         low, key = gathered(table, "low", np.uint32), gathered(table, "c0", np.int64)
-        n, place = gathered(table, "c1", np.int32).astype(np.int64), gathered(table, "c2", np.int32).astype(np.int64)
+        n, place = gathered(table, "c1", np.int32).astype(np.int64), gathered(table, "c2", np.uint16).astype(np.int64)
         order = np.lexsort((key, low))
         low, key, n, place = low[order], key[order], n[order], place[order]
         pairs, step = [np.zeros((0, 2), np.int64)], 1
@@ -230,8 +230,13 @@ def pairs_by_rare_shingle(texts: DataFrame, width: int, limit: Threshold, range_
     return dealt.groupBy("range").applyInArrow(meet, "a long, b long").distinct()
 
 
-def wanted_filter(keys: DataFrame) -> np.ndarray:
-    """A bit table of fixed size over the first bits of the keys; it may let others pass."""
+def wanted_filter(keys: DataFrame, described: DataFrame) -> np.ndarray:
+    """A bit table of fixed size over one document for each of `keys`; it may let others pass.
+
+    The first bits of the key, changed by the last ones of the doc_id, name a document.
+    """
+    documents = described.join(keys.distinct(), "key", "left_semi").groupBy("key").agg(F.min(F.coalesce("doc_id", F.lit(-1))).alias("doc_id"))
+    keys = documents.select(F.col("key").bitwiseXOR(F.shiftleft("doc_id", 64 - FILTER_BITS)).alias("key"))
     word = F.shiftrightunsigned("key", 64 - FILTER_BITS + 6).alias("word")
     bit = F.expr(f"shiftleft(1L, cast(63 - (shiftrightunsigned(key, {64 - FILTER_BITS}) & 63) as int))")
     found = keys.groupBy(word).agg(F.bit_or(bit).alias("bits")).toArrow()
@@ -241,20 +246,20 @@ def wanted_filter(keys: DataFrame) -> np.ndarray:
 
 
 def sets_of(texts: DataFrame, width: int, wanted) -> DataFrame:
-    """(key, tokens) of the sets whose keys pass the filter, each set once."""
+    """(key, tokens) of the documents that pass the filter. Repeated rows may give a set twice."""
 
     def gather(batches):
         for batch in batches:
             keys, sets = [], []
-            for tokens in shingle_sets(batch.column(0), width):
+            for doc_id, tokens in zip(batch.column(0).fill_null(-1).to_pylist(), shingle_sets(batch.column(1), width), strict=True):
                 key = set_key(tokens)
-                if len(tokens) and in_filter(wanted.value, np.array([key]).view(np.uint64))[0]:
+                name = np.array([key]).view(np.uint64) ^ np.array([doc_id]).view(np.uint64) << np.uint64(64 - FILTER_BITS)
+                if len(tokens) and in_filter(wanted.value, name)[0]:
                     keys.append(key)
                     sets.append(tokens.tobytes())
             yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(sets, pa.binary())], ["key", "tokens"])
 
-    found = texts.select("text").mapInArrow(gather, "key long, tokens binary")
-    return found.groupBy("key").agg(F.first("tokens").alias("tokens"))
+    return texts.select("doc_id", "text").mapInArrow(gather, "key long, tokens binary")
 
 
 def verified(pairs: DataFrame, sets: DataFrame, limit: Threshold) -> DataFrame:
@@ -361,7 +366,7 @@ def similar_documents(docs: DataFrame, width: int = 5, part: int = 3, whole: int
     pairs = stored(pairs_by_rare_shingle(texts, width, limit, range_bits, frequent), "pairs")
     families = described.where("signs is not null").dropDuplicates(["key"])
     keys = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).union(families.select("key"))
-    wanted = spark.sparkContext.broadcast(wanted_filter(keys))
+    wanted = spark.sparkContext.broadcast(wanted_filter(keys, described))
     sets = stored(sets_of(texts, width, wanted), "tokens")
     links = verified(pairs, sets, limit)
     signs = families.select("key", F.explode("signs").alias("sign"))

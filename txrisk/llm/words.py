@@ -17,7 +17,7 @@ NOT_SPACE = np.array([b not in SPACE_BYTES for b in range(256)])
 #: Bytes of letters, digits and everything beyond ASCII.
 ALPHANUMERIC = np.array([0x30 <= b <= 0x39 or 0x41 <= b <= 0x5A or 0x61 <= b <= 0x7A or b >= 0x80 for b in range(256)])
 
-_BLOCK_BYTES = 1 << 20
+_BLOCK_BYTES, _TEXTS = 1 << 20, 256
 _BASE = 0x9E3779B97F4A7C15 | 1
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 _SHINGLE_FACTORS = np.array([pow(0xD6E8FEB86659FD93, i + 1, 1 << 64) for i in range(64)], dtype=np.uint64)
@@ -93,6 +93,10 @@ def shingle_sets(column: pa.Array, width: int) -> Iterator[np.ndarray]:
     A text of fewer words has its whole word sequence as one shingle; without
     words the set is empty.
     """
+    if len(column) > _TEXTS:  # a few texts at a time, to bound memory
+        for at in range(0, len(column), _TEXTS):
+            yield from shingle_sets(column.slice(at, _TEXTS), width)
+        return
     words, first = hash_words(*text_bytes(column), NOT_SPACE)
     whole = np.zeros(max(0, len(words) - width + 1), np.uint64)
     for i in range(width):
