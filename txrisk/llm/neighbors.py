@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from txrisk.llm.components import stored
 from txrisk.session import ship_package
 
-TABLES, PROJECTIONS, WIDTH, PROBES = 12, 5, 0.17, 28
+TABLES, PROJECTIONS, WIDTH, PROBES = 12, 5, 1.4, 40
 #: Index rows and queries that a task holds at a time.
 INDEX_BLOCK, QUERY_BLOCK = 8192, 4096
 
@@ -31,7 +31,7 @@ class Hashing:
 
     def __init__(self, dimensions: int, seed: int = 11):
         rng = np.random.default_rng(seed)
-        self.lines = rng.standard_normal((TABLES, dimensions, PROJECTIONS)) / np.sqrt(dimensions)
+        self.lines = rng.standard_normal((TABLES, dimensions, PROJECTIONS))
         self.shifts = rng.random((TABLES, 1, PROJECTIONS))
         self.steps = np.array(list(itertools.product((-1, 0, 1), repeat=PROJECTIONS)))
         self.factors = rng.integers(1, 1 << 62, PROJECTIONS) | 1

@@ -39,6 +39,9 @@ FILTER_BITS = 26
 DOCUMENTS_PER_RANGE = 2048
 #: Shingles that a task gathers before it deals them out.
 CHUNK = 1_000_000
+#: Texts or pairs of sets that a worker receives at a time.
+TEXTS_PER_BATCH = 256
+_BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 #: Members of each family that all others are compared with first.
 HUBS = 8
 #: Sets of a family that one task holds at a time.
@@ -80,6 +83,16 @@ def set_key(tokens: np.ndarray) -> int:
     return int(mix(mix(tokens ^ np.uint64(0x5851F42D4C957F2D)).sum(keepdims=True, dtype=np.uint64) + np.uint64(len(tokens)))[0].astype(np.int64))
 
 
+def packed(tokens: np.ndarray) -> bytes:
+    """The first 48 bits of each sorted shingle hash, enough to compare two sets by."""
+    return (tokens >> np.uint64(16)).astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
+
+
+def unpacked(cell: pa.BinaryScalar) -> np.ndarray:
+    raw = np.frombuffer(cell.as_buffer(), np.uint8).reshape(-1, 6)
+    return np.pad(raw, ((0, 0), (0, 2))).view("<u8")[:, 0]
+
+
 def in_filter(bits: np.ndarray, values: np.ndarray) -> np.ndarray:
     slot = values >> np.uint64(64 - FILTER_BITS)
     return (bits[slot >> np.uint64(3)] >> (np.uint64(7) - (slot & np.uint64(7))).astype(np.uint8) & 1).astype(bool)
@@ -256,7 +269,7 @@ def sets_of(texts: DataFrame, width: int, wanted) -> DataFrame:
                 name = np.array([key]).view(np.uint64) ^ np.array([doc_id]).view(np.uint64) << np.uint64(64 - FILTER_BITS)
                 if len(tokens) and in_filter(wanted.value, name)[0]:
                     keys.append(key)
-                    sets.append(tokens.tobytes())
+                    sets.append(packed(tokens))
             yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(sets, pa.binary())], ["key", "tokens"])
 
     return texts.select("doc_id", "text").mapInArrow(gather, "key long, tokens binary")
@@ -269,8 +282,7 @@ def verified(pairs: DataFrame, sets: DataFrame, limit: Threshold) -> DataFrame:
         for batch in batches:
             good = []
             for x, y in zip(batch.column(2), batch.column(3), strict=True):
-                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-                both = np.sort(np.concatenate((x, y)))
+                both = np.sort(np.concatenate((unpacked(x), unpacked(y))))
                 good.append(limit.linked(int((both[1:] == both[:-1]).sum()), len(both)))
             yield batch.select([0, 1]).filter(pa.array(good, pa.bool_()))
 
@@ -302,7 +314,7 @@ def links_in_blocks(members: DataFrame, queries: DataFrame, limit: Threshold) ->
     def meet(left: pa.Table, right: pa.Table) -> pa.Table:
         a, b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         if len(left) and len(right):
-            sets, asked = ([np.frombuffer(x.as_buffer(), np.uint64) for x in t] for t in (left.column("tokens"), right.column("query_tokens")))
+            sets, asked = ([unpacked(x) for x in t] for t in (left.column("tokens"), right.column("query_tokens")))
             keys, roots, sizes = left.column("key").to_numpy(), left.column("root").to_numpy(), np.array([len(x) for x in sets])
             for key, root, tokens, shared in zip(right.column("query_key").to_numpy(), right.column("query_root").to_numpy(), asked, overlaps(sets, asked), strict=True):
                 found = np.flatnonzero(limit.linked(shared, sizes + len(tokens)) & (roots != root))
@@ -358,7 +370,20 @@ def similar_documents(docs: DataFrame, width: int = 5, part: int = 3, whole: int
     """
     spark = docs.sparkSession
     ship_package(spark)
-    limit = Threshold(part, whole)
+    batch_rows = spark.conf.get(_BATCH_ROWS)
+    spark.conf.set(_BATCH_ROWS, min(TEXTS_PER_BATCH, int(batch_rows)) if int(batch_rows) > 0 else TEXTS_PER_BATCH)
+    try:
+        described, roots = grouped(docs, width, Threshold(part, whole))
+    finally:
+        spark.conf.set(_BATCH_ROWS, batch_rows)
+    placed = described.join(roots.withColumnRenamed("node", "key"), "key", "left").withColumn("root", F.coalesce("root", "key"))
+    names = placed.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"))
+    return placed.join(names, "root", "left").select("doc_id", "n_shingles", F.when(F.col("root").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"))
+
+
+def grouped(docs: DataFrame, width: int, limit: Threshold) -> tuple[DataFrame, DataFrame]:
+    """Stored tables: (doc_id, n_shingles, key) of all documents, and (node, root) of the keys that have links."""
+    spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     range_bits = min(FILTER_BITS - 3, max(4, (docs.count() // DOCUMENTS_PER_RANGE).bit_length()))
     frequent = spark.sparkContext.broadcast(frequent_shingles(texts, width, range_bits))
@@ -371,6 +396,4 @@ def similar_documents(docs: DataFrame, width: int = 5, part: int = 3, whole: int
     links = verified(pairs, sets, limit)
     signs = families.select("key", F.explode("signs").alias("sign"))
     roots = join_families(signs, sets, links, limit)
-    placed = described.drop("signs").join(roots.withColumnRenamed("node", "key"), "key", "left").withColumn("root", F.coalesce("root", "key"))
-    names = placed.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    return placed.join(names, "root", "left").select("doc_id", "n_shingles", F.when(F.col("root").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"))
+    return described.drop("signs"), roots
