@@ -49,7 +49,7 @@ def test_archives_give_back_what_was_written(spark, pages):
 
 def test_neighbours_against_all_pairs(spark):
     rng = np.random.default_rng(2)
-    vectors = rng.normal(size=(1500, 24)) * rng.uniform(0.8, 1.25, (1500, 1))
+    vectors = rng.normal(size=(1500, 24)) * rng.uniform(0.5, 2, (1500, 1))
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
     odd = [(2000, None), (2020, [0.0] * 24), (2040, [float("nan")] * 24), (2060, [None] + [1.0] * 23), (None, [1.0] * 24)]
     found = neighbors.nearest(spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>")).collect()
