@@ -109,3 +109,24 @@ def test_named_reports_equal_the_dataframe_jobs(spark):
         report_jobs.run_named_reports(spark, folder, "no_such_report")
     every = report_jobs.run_named_reports(spark, folder)
     assert {r.report for r in every.select("report").distinct().collect()} == set(report_jobs.REPORTS)
+
+
+def test_null_score_has_no_bucket(spark):
+    from pyspark.sql import functions as F
+
+    from txrisk.functions.numeric import score_bucket
+
+    rows = spark.createDataFrame([(None,), (0.3,), (1.0,)], "s double").select(score_bucket(F.col("s")).alias("b")).collect()
+    assert [r.b for r in rows] == [None, 3, 9]
+
+
+def test_day_of_live_counts_is_utc_in_any_session(spark):
+    from txrisk.streaming.reports import daily_counts
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        log = spark.createDataFrame([(1706731200.0, "approve", 1.0, 0.2)], "created_at double, action string, amount double, fraud_score double")
+        assert [str(r.day) for r in daily_counts(log).collect()] == ["2024-01-31"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

@@ -38,5 +38,5 @@ def unit_hash(*cols: Column, seed: int = 42) -> Column:
 
 
 def score_bucket(score: Column) -> Column:
-    """Fixed-width score bucket 0..9 with 1.0 in bucket 9 (computed in doubles)."""
-    return F.floor(F.least(score * F.lit(10.0), F.lit(9.0))).cast("int")
+    """Fixed-width score bucket 0..9 with 1.0 in bucket 9 (computed in doubles); null without a score."""
+    return F.when(score.isNotNull(), F.floor(F.least(score * F.lit(10.0), F.lit(9.0))).cast("int"))

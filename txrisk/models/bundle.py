@@ -14,6 +14,7 @@ import json
 from dataclasses import dataclass, field
 
 from pyspark.ml.classification import GBTClassificationModel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,8 +69,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.text(path).limit(1).collect()
         return True
-    except Exception:  # a missing or unreadable path
-        return False
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
 
 
 def load(spark: SparkSession, path: str) -> Bundle:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,7 +50,7 @@ def apply_case_resolutions(spark: SparkSession, folder: str, as_of: float = DEFA
     overwritten as a whole, so re-running with the same inputs is idempotent.
     """
     log, res = _log(spark, folder), _res(spark, folder)
-    base = target or work_path(spark, "case_state")
+    base = target or work_path(spark, "case_state", hashlib.sha1(folder.encode()).hexdigest()[:12])
     dl.rejected_resolutions(res, log).write.mode("overwrite").parquet(f"{base}/rejected_resolutions")
     dl.apply_resolutions(log, res, as_of).write.mode("overwrite").parquet(f"{base}/current")
     return spark.read.parquet(f"{base}/current")

@@ -41,16 +41,14 @@ _shipped: set[int] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make `txrisk` importable on executors before a Python UDF runs.
 
-    In local mode workers share the driver's file system; on a cluster the
-    package is zipped once per session and added with addPyFile.
+    The package is zipped once per session and added with addPyFile, in local
+    mode too, as workers don't inherit the folder that the driver was started in.
     """
     sc = spark.sparkContext
     key = id(sc)
     if key in _shipped:
         return
     _shipped.add(key)
-    if sc.master.startswith("local"):
-        return
     import shutil
     import tempfile
 

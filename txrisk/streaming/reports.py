@@ -16,7 +16,7 @@ from txrisk.functions.numeric import MONEY, score_bucket
 
 def daily_counts(log: DataFrame) -> DataFrame:
     """Batch or streaming aggregate of decisions by UTC day, action and score bucket."""
-    day = F.to_date(F.convert_timezone(F.lit("UTC"), F.lit("UTC"), F.timestamp_seconds("created_at").cast("timestamp_ntz")))
+    day = F.date_from_unix_date(F.floor(F.col("created_at") / 86400).cast("int"))
     return log.groupBy(day.alias("day"), F.col("action"), score_bucket(F.col("fraud_score")).alias("score_decile")).agg(
         F.count(F.lit(1)).alias("transaction_count"),
         F.sum(F.col("amount").cast(MONEY)).alias("_amount"),
