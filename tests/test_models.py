@@ -11,7 +11,7 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 
 from txrisk.models import boosting, isolation
-from txrisk.models.trees import Ensemble, Tree, expected_value, margins, read_mllib_ensemble, tree_shap
+from txrisk.models.trees import Ensemble, Tree, expected_value, leaf_rules, margins, read_mllib_ensemble, tree_shap
 
 
 def _brute_shap(ens: Ensemble, x: np.ndarray) -> np.ndarray:
@@ -56,12 +56,32 @@ def test_tree_shap_matches_brute_force_and_is_additive():
     ens = Ensemble([t1, t2], np.array([1.0, 0.5]), 3)
     rng = np.random.default_rng(0)
     X = rng.normal(size=(25, 3)) * 2
-    phi = tree_shap(ens, X)
+    phi = tree_shap(leaf_rules(ens), X)
     assert np.allclose(phi.sum(axis=1) + expected_value(ens), margins(ens, X), atol=1e-9)
     for x, p in zip(X[:8], phi[:8]):
         assert np.allclose(p, _brute_shap(ens, x), atol=1e-9)
     only_stump = Ensemble([t1], np.array([1.0]), 3)
-    assert np.allclose(tree_shap(only_stump, X[:5]), np.stack([_brute_shap(only_stump, x) for x in X[:5]]), atol=1e-12)
+    assert np.allclose(tree_shap(leaf_rules(only_stump), X[:5]), np.stack([_brute_shap(only_stump, x) for x in X[:5]]), atol=1e-12)
+
+
+def test_boosting_stops_after_the_first_flat_stretch():
+    # Gains at rounds 1 to 5, then 60 flat rounds, then a better one that must not count.
+    history = [(r, 0.5 + 0.01 * min(r, 5)) for r in range(1, 66)] + [(66, 0.9)]
+    assert boosting.walk_rounds(history, 50) == (5, True)
+    assert boosting.walk_rounds(history[:54], 50) == (5, False)
+    assert boosting.walk_rounds(history, 70) == (66, False)
+    assert boosting.walk_rounds([(1, None), (2, None)], 50) == (1, False)
+
+
+def test_kept_trees_do_not_depend_on_the_first_budget(spark, toy, tmp_path):
+    fits = [
+        boosting.fit_with_early_stopping(
+            toy, toy, boosting.GBTParams(max_depth=2, max_trees=16, patience=3, first_budget=first), None, str(tmp_path / str(first))
+        )
+        for first in (2, 16)
+    ]
+    assert fits[0].best == fits[1].best and fits[0].history == fits[1].history
+    assert len(fits[0].history) == min(fits[0].best + 3, 16)
 
 
 def test_isolation_path_constants():

@@ -1,14 +1,12 @@
 """Gradient-boosted trees with early stopping by validation AUC, and Platt calibration.
 
-MLlib's GBT grows tree m from seed + m, so a fit with a larger iteration
-budget repeats the trees of a smaller one. Early stopping therefore fits a
-first budget and, only when the best prefix is too close to its end, the
-full budget once; it scores every prefix of the ensemble on the validation split
-in one pass (a pandas UDF over the broadcast node arrays emits one margin per
-prefix), computes the AUC of every prefix at once, and stops when the best
-prefix is 50 rounds behind the budget. The kept model is the saved model
-truncated to its first `best` trees, which a `best`-tree fit would reproduce
-exactly.
+MLlib's GBT grows tree m from seed + m, so a fit with a larger budget repeats
+the trees of a smaller one. Early stopping fits a first budget of trees and
+walks its rounds in order: it stops at the first round that is `patience`
+rounds past the best one so far. Only when the budget ends before that, it
+fits twice as many trees and walks on, so the result does not depend on the
+budgets. The kept model is the saved model truncated to its best prefix,
+which a fit of that many trees would reproduce exactly.
 """
 
 from __future__ import annotations
@@ -39,7 +37,8 @@ class GBTParams:
     max_trees: int = 1000
     patience: int = 50
     seed: int = 42
-    first_budget: int = 100
+    first_budget: int = 150
+    min_leaf_rows: int = 20  # smaller leaves let a handful of frauds decide a tree
 
 
 # LightGBM-style primary model: at most 31 leaves per tree (depth 4 gives at most 16).
@@ -59,6 +58,8 @@ def _classifier(p: GBTParams, trees: int, weight_col: str | None) -> GBTClassifi
         subsamplingRate=p.subsample,
         seed=p.seed,
         maxBins=64,
+        minInstancesPerNode=p.min_leaf_rows,
+        maxMemoryInMB=1024,
     )
     if weight_col:
         clf.setWeightCol(weight_col)
@@ -71,18 +72,18 @@ def ensemble_of(spark: SparkSession, model: GBTClassificationModel, path: str) -
     return read_mllib_ensemble(spark, path, list(model.treeWeights), model.numFeatures)
 
 
-def prefix_auc(valid: DataFrame, ens: Ensemble) -> DataFrame:
-    """(round, validation_auc) for every prefix of the ensemble, ties counting half."""
+def prefix_auc(valid: DataFrame, ens: Ensemble, after: int = 0) -> DataFrame:
+    """(round, validation_auc) for every prefix of more than `after` trees, ties counting half."""
     ship_package(valid.sparkSession)
 
     @F.pandas_udf(T.ArrayType(T.DoubleType()))
     def prefix(features: pd.Series) -> pd.Series:
         X = np.stack(features.to_numpy()) if len(features) else np.zeros((0, ens.n_features))
-        P = prefix_margins(ens, X)
+        P = prefix_margins(ens, X)[:, after:]
         return pd.Series(list(P))
 
     scored = valid.select(F.col("label"), prefix(vector_to_array("features")).alias("m"))
-    long = scored.select("label", F.posexplode("m").alias("r", "score")).withColumn("round", F.col("r") + 1)
+    long = scored.select("label", F.posexplode("m").alias("r", "score")).withColumn("round", F.col("r") + after + 1)
     counts = long.groupBy("round", "score").agg(
         F.count_if(F.col("label") == 1).cast("long").alias("pos"), F.count_if(F.col("label") == 0).cast("long").alias("neg")
     )
@@ -110,23 +111,42 @@ class BoostResult:
     history: list[tuple[int, float | None]]  # (round, validation AUC) for evaluated rounds
 
 
+ROWS_PER_PARTITION = 50_000
+
+
+def in_fixed_layout(train: DataFrame) -> DataFrame:
+    """Training rows split and ordered by position alone: MLlib samples rows by partition and place."""
+    parts = max(1, math.ceil(train.count() / ROWS_PER_PARTITION))
+    return train.repartition(parts, "position").sortWithinPartitions("position")
+
+
+def walk_rounds(history: list[tuple[int, float | None]], patience: int) -> tuple[int, bool]:
+    """(best round, whether `patience` rounds in a row brought no gain) of rounds taken in order."""
+    best, best_auc = 1, -math.inf
+    for r, auc in history:
+        if auc is not None and auc > best_auc:
+            best, best_auc = r, auc
+        if r >= best + patience:
+            return best, True
+    return best, False
+
+
 def fit_with_early_stopping(train: DataFrame, valid: DataFrame, p: GBTParams, weight_col: str | None, workdir: str) -> BoostResult:
+    rows = in_fixed_layout(train)
+    history: list[tuple[int, float | None]] = []
     budget = min(p.first_budget, p.max_trees)
     while True:
-        model = _classifier(p, budget, weight_col).fit(train)
+        model = _classifier(p, budget, weight_col).fit(rows)
         ens = ensemble_of(train.sparkSession, model, f"{workdir}/budget_{budget}")
-        hist = sorted((r.round, r.validation_auc) for r in prefix_auc(valid, ens).collect())
-        best, best_auc = 1, -math.inf
-        for r, a in hist:
-            a = -math.inf if a is None else a
-            if a > best_auc:
-                best, best_auc = r, a
-        if best + p.patience <= budget or budget >= p.max_trees:
+        best, stopped = walk_rounds(history, p.patience)
+        while not stopped and len(history) < len(ens.trees):
+            # No round past best + patience is needed, so none is scored.
+            reach = min(max(best + p.patience, len(history) + 1), len(ens.trees))
+            history += sorted((r.round, r.validation_auc) for r in prefix_auc(valid, ens.head(reach), len(history)).collect())
+            best, stopped = walk_rounds(history, p.patience)
+        if stopped or budget >= p.max_trees:
             break
-        # Trees do not depend on the budget, so one refit at the cap covers every later check.
-        budget = p.max_trees
-    last = min(best + p.patience, budget)
-    history = [(r, a) for r, a in hist if r <= last]
+        budget = min(2 * budget, p.max_trees)
     if best < len(ens.trees):
         kept = f"{workdir}/kept"
         truncate_saved(train.sparkSession, f"{workdir}/budget_{budget}", kept, best)

@@ -24,6 +24,7 @@ from txrisk.models.trees import Ensemble, read_mllib_ensemble
 
 CLASSIFIERS = ["gbt_primary", "gbt_secondary"]
 ANOMALY = "isolation_forest"
+MEMBERS = (*CLASSIFIERS, ANOMALY)
 
 
 @dataclass
@@ -33,6 +34,12 @@ class LoadedClassifier:
     ensemble: Ensemble
     meta: dict
 
+    @property
+    def calibration(self) -> tuple[float, float] | None:
+        """Slope and intercept of the fitted sigmoid; none where the fit failed."""
+        ab = self.meta.get("calibration")
+        return tuple(ab) if ab else None
+
 
 @dataclass
 class Bundle:
@@ -75,17 +82,21 @@ def exists(spark: SparkSession, path: str) -> bool:
         raise
 
 
-def load(spark: SparkSession, path: str) -> Bundle:
-    state = FeatureState.from_json(read_text(spark, f"{path}/feature_state"))
-    b = Bundle(path, state)
+def load_state(spark: SparkSession, path: str) -> FeatureState:
+    return FeatureState.from_json(read_text(spark, f"{path}/feature_state"))
+
+
+def load(spark: SparkSession, path: str, members: tuple[str, ...] = MEMBERS) -> Bundle:
+    """The feature state and those of `members` that the bundle holds."""
+    b = Bundle(path, load_state(spark, path))
     for name in CLASSIFIERS:
-        if not exists(spark, f"{path}/{name}/metadata"):
+        if name not in members or not exists(spark, f"{path}/{name}/metadata"):
             continue
         meta = json.loads(read_text(spark, f"{path}/{name}/metadata"))
         model = GBTClassificationModel.load(f"{path}/{name}/model")
         ens = read_mllib_ensemble(spark, f"{path}/{name}/model", list(model.treeWeights), model.numFeatures)
         b.classifiers[name] = LoadedClassifier(name, model, ens, meta)
-    if exists(spark, f"{path}/{ANOMALY}/metadata"):
+    if ANOMALY in members and exists(spark, f"{path}/{ANOMALY}/metadata"):
         meta = json.loads(read_text(spark, f"{path}/{ANOMALY}/metadata"))
         rows = spark.read.parquet(f"{path}/{ANOMALY}/model").collect()  # bounded: trees x 511 nodes
         b.forest = Forest.from_rows([tuple(r) for r in rows], meta["sample_size"], meta["offset"])

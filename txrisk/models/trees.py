@@ -9,6 +9,7 @@ whole ensemble is model state that is broadcast once to executors.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -112,72 +113,77 @@ def expected_value(ens: Ensemble) -> float:
     return total
 
 
-def _leaf_paths(tree: Tree):
-    """For every leaf: list of (feature, threshold, went_left, cover fraction) along its path."""
-    out = []
-    stack = [(0, [])]
-    while stack:
-        node, path = stack.pop()
-        if tree.feature[node] < 0:
-            out.append((node, path))
-            continue
-        f, thr = int(tree.feature[node]), float(tree.threshold[node])
-        cov = tree.cover[node]
-        lz = tree.cover[tree.left[node]] / cov if cov > 0 else 0.0
-        rz = tree.cover[tree.right[node]] / cov if cov > 0 else 0.0
-        stack.append((tree.left[node], path + [(f, thr, True, lz)]))
-        stack.append((tree.right[node], path + [(f, thr, False, rz)]))
-    return out
+@dataclass
+class LeafRule:
+    """One leaf as the intervals its path sets, with its Shapley values for every way to meet them."""
+
+    features: list[int]  # distinct features on the path
+    above: list[float]  # the leaf takes rows with above < x <= upto, for each of the features
+    upto: list[float]
+    values: np.ndarray  # (2^features, features): row = bit mask of the intervals that a row lies in
 
 
-def tree_shap(ens: Ensemble, X: np.ndarray) -> np.ndarray:
+def _shapley_table(shares: np.ndarray, value: float) -> np.ndarray:
+    """Shapley values of a leaf for every bit mask of met intervals.
+
+    `shares` are the parts of the training rows that follow the path at each feature's splits.
+    A feature left out of a coalition counts with its share, one in it with 1 if its interval
+    is met, else 0; the polynomial collects these products by coalition size.
+    """
+    m = len(shares)
+    met = (np.arange(1 << m)[:, None] >> np.arange(m)) & 1
+    sizes = np.array([math.factorial(k) * math.factorial(m - 1 - k) / math.factorial(m) for k in range(m)])
+    table = np.empty((1 << m, m))
+    for i in range(m):
+        by_size = np.zeros((1 << m, m))
+        by_size[:, 0] = 1.0
+        for j in range(m):
+            if j != i:
+                grown = by_size * shares[j]
+                grown[:, 1:] += by_size[:, :-1] * met[:, j : j + 1]
+                by_size = grown
+        table[:, i] = (by_size @ sizes) * (met[:, i] - shares[i]) * value
+    return table
+
+
+def leaf_rules(ens: Ensemble) -> list[LeafRule]:
+    """The leaves of all trees, prepared once for any number of `tree_shap` calls."""
+    rules = []
+    for tree, weight in zip(ens.trees, ens.weights):
+        stack: list[tuple[int, dict]] = [(0, {})]
+        while stack:
+            node, path = stack.pop()
+            f = int(tree.feature[node])
+            if f < 0:
+                if path:
+                    above, upto, shares = (list(x) for x in zip(*path.values()))
+                    table = _shapley_table(np.array(shares), weight * tree.value[node])
+                    rules.append(LeafRule(list(path), above, upto, table))
+                continue
+            above, upto, share = path.get(f, (-np.inf, np.inf, 1.0))
+            cut, left, right = float(tree.threshold[node]), tree.left[node], tree.right[node]
+            cover = tree.cover[node]
+            to_left, to_right = (tree.cover[c] / cover if cover > 0 else 0.0 for c in (left, right))
+            stack.append((left, {**path, f: (above, min(upto, cut), share * to_left)}))
+            stack.append((right, {**path, f: (max(above, cut), upto, share * to_right)}))
+    return rules
+
+
+def tree_shap(rules: list[LeafRule], X: np.ndarray) -> np.ndarray:
     """Exact path-dependent TreeSHAP (Lundberg, Erion and Lee, 2018) of the margin.
 
-    Vectorised over rows: for each leaf, the unique features on its path get
-    a zero fraction (product of cover ratios) and a per-row one fraction
-    (whether the row follows every split on that feature); the path-weight
-    polynomial is extended and unwound with arrays over rows. Returns an
-    (rows, features) matrix whose rows sum to margin - expected_value.
+    Returns a (rows, features) matrix whose rows sum to margin - expected_value. A row's part
+    from a leaf depends only on which of the leaf's intervals it lies in, so it is looked up.
     """
-    n, d = X.shape[0], ens.n_features
-    phi = np.zeros((n, d))
-    for tree, w in zip(ens.trees, ens.weights):
-        for leaf, path in _leaf_paths(tree):
-            v = w * tree.value[leaf]
-            feats: dict[int, list] = {}
-            for f, thr, went_left, z in path:
-                follows = (X[:, f] <= thr) if went_left else (X[:, f] > thr)
-                if f in feats:
-                    feats[f][0] *= z
-                    feats[f][1] = feats[f][1] & follows
-                else:
-                    feats[f] = [z, follows.copy()]
-            items = [(f, zo[0], zo[1].astype(np.float64)) for f, zo in feats.items()]
-            m = len(items)
-            # Extend the path weights with the root (1, 1) and each unique feature.
-            pw = [np.ones(n)]
-            for depth, (_, z, o) in enumerate(items, start=1):
-                pw.append(np.zeros(n))
-                for i in range(depth - 1, -1, -1):
-                    pw[i + 1] = pw[i + 1] + o * pw[i] * (i + 1) / (depth + 1)
-                    pw[i] = z * pw[i] * (depth - i) / (depth + 1)
-            for f, z, o in items:
-                # Unwind feature f and sum the remaining weights.
-                total = np.zeros(n)
-                nxt = pw[m].copy()
-                has_o = o != 0
-                safe_o = np.where(has_o, o, 1.0)
-                total_o = np.zeros(n)
-                for j in range(m - 1, -1, -1):
-                    tmp = nxt * (m + 1) / ((j + 1) * safe_o)
-                    total_o = total_o + tmp
-                    nxt = pw[j] - tmp * z * (m - j) / (m + 1)
-                if z != 0:
-                    for j in range(m - 1, -1, -1):
-                        total = total + pw[j] / (z * (m - j) / (m + 1))
-                unwound = np.where(has_o, total_o, total)
-                phi[:, f] += unwound * (o - z) * v
-    return phi
+    columns = np.ascontiguousarray(X.T)
+    phi = np.zeros_like(columns)
+    for rule in rules:
+        mask = np.zeros(X.shape[0], dtype=np.int64)
+        for bit, (f, above, upto) in enumerate(zip(rule.features, rule.above, rule.upto)):
+            mask |= ((columns[f] > above) & (columns[f] <= upto)).astype(np.int64) << bit
+        for i, f in enumerate(rule.features):
+            phi[f] += rule.values[mask, i]
+    return phi.T
 
 
 def split_importance(ens: Ensemble) -> tuple[np.ndarray, np.ndarray]:

@@ -10,6 +10,8 @@ from __future__ import annotations
 import hashlib
 import json
 import time
+from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pandas as pd
@@ -22,7 +24,7 @@ from txrisk.functions import contributions as contrib
 from txrisk.functions import rules
 from txrisk.functions.blend import DEFAULT_WEIGHTS, HYBRID_MODEL_WEIGHT, HYBRID_RULE_WEIGHT, weighted_blend
 from txrisk.models import boosting, bundle as bundle_io, featurize, isolation
-from txrisk.models.trees import expected_value, split_importance, tree_shap
+from txrisk.models.trees import expected_value, leaf_rules, split_importance, tree_shap
 from txrisk.operators import cards, evaluation, sampling
 from txrisk.schemas import CONTRIBUTION_TYPE
 from txrisk.session import ship_package, work_path
@@ -68,105 +70,136 @@ def _metrics(df: DataFrame, score: str) -> dict:
     return {"test_rows": r.rows_used, "roc_auc": r.roc_auc, "average_precision": r.average_precision}
 
 
-def _phase(started: float, what: str) -> None:
-    import logging
+def _training_features(spark: SparkSession, folder: str, kind: str, path: str, refit: bool) -> DataFrame:
+    """Labelled rows with split, scaled features and class weights; fits and saves the bundle's feature state.
 
-    logging.getLogger("txrisk.training").info("%s done after %.1f s", what, time.time() - started)
-
-
-def train_bundle(
-    spark: SparkSession,
-    folder: str,
-    kind: str,
-    path: str,
-    primary: boosting.GBTParams = boosting.PRIMARY,
-    secondary: boosting.GBTParams = boosting.SECONDARY,
-    forest_trees: int = 200,
-) -> DataFrame:
-    """Train, calibrate, evaluate and save both classifiers and the isolation forest."""
-    started = time.time()
+    Unless `refit`, a state that the bundle already holds is used, so that members
+    trained later see the same features as the first ones.
+    """
     work = work_path(spark, "training", fresh=True)
     split = _materialise(split_rows(spark, folder, kind), f"{work}/split")
     train = split.filter(F.col("split") == "train")
-    state = featurize.fit_state(train, kind)
+    if refit or not bundle_io.exists(spark, f"{path}/feature_state"):
+        bundle_io.save_state(spark, path, featurize.fit_state(train, kind))
+    state = bundle_io.load_state(spark, path)
     counts = {r.label: r["count"] for r in train.groupBy("label").count().collect()}  # two rows
     n0, n1 = counts.get(0.0, 0), counts.get(1.0, 0)
-    n = n0 + n1
-    k = len(counts)
-    bal = {c: n / (k * m) for c, m in counts.items()}
-    pos_w = (n0 / n1) if n0 and n1 else 1.0
+    balanced = {c: (n0 + n1) / (len(counts) * m) for c, m in counts.items()}
+    fraud = F.col("label") == 1
     feats = featurize.assemble(split, state).select(
         "position",
         "split",
         "label",
         "features",
-        F.when(F.col("label") == 1, F.lit(bal.get(1.0, 1.0))).otherwise(F.lit(bal.get(0.0, 1.0))).alias("w_bal"),
-        F.when(F.col("label") == 1, F.lit(pos_w)).otherwise(F.lit(1.0)).alias("w_pos"),
-    )
-    feats = _materialise(feats, f"{work}/features")
-    _phase(started, "features")
-    tr, va, te = (feats.filter(F.col("split") == s) for s in ("train", "validation", "test"))
-    bundle_io.save_state(spark, path, state)
-    results = []
-
-    def fit_one(name, params, wcol):
-        res = boosting.fit_with_early_stopping(tr, va, params, wcol, f"{work}/{name}")
-        ab = boosting.fit_platt(boosting.model_log_odds(res.model, va))
-        _phase(started, name)
-        return name, params, res, ab
-
-    # The two classifiers are independent: fit them as concurrent Spark jobs.
-    from concurrent.futures import ThreadPoolExecutor
-
-    specs = (("gbt_primary", primary, "w_bal"), ("gbt_secondary", secondary, "w_pos"))
-    with ThreadPoolExecutor(max_workers=len(specs)) as pool:
-        fitted = list(pool.map(lambda spec: fit_one(*spec), specs))
-    test_scored = te
-    for name, params, res, ab in fitted:
-        test_scored = _scored(test_scored, res.model, name, ab)
-        raw_m, cal_m = _metrics(test_scored, f"{name}_raw"), _metrics(test_scored, f"{name}_prob")
-        meta = {
-            "kind": kind,
-            "feature_count": len(state.names),
-            "features": state.names,
-            "trees": res.best,
-            "calibration": list(ab) if ab else None,
-            "history": res.history,
-            "params": params.__dict__,
-            "raw_metrics": raw_m,
-            **cal_m,
-        }
-        bundle_io.save_classifier(spark, path, name, res.model, meta)
-        results.append((name, cal_m["test_rows"], cal_m["roc_auc"], cal_m["average_precision"]))
-    forest = isolation.fit_forest(tr, [F.col("position")], trees=forest_trees, sample_size=256, seed=SEED)
-    s_train = tr.select(isolation.isolation_score_column(forest).alias("s"))
-    offset = s_train.agg(F.percentile_approx("s", 0.98, 100000).alias("o")).first()["o"]
-    contamination = s_train.agg(F.avg((F.col("s") > F.lit(offset)).cast("double"))).first()[0]
-    forest.offset = float(offset)
-    test_scored = test_scored.withColumn("_s", isolation.isolation_score_column(forest)).withColumn(
-        "anomaly", isolation.anomaly_probability(F.col("_s"), forest.offset)
+        F.when(fraud, F.lit(balanced.get(1.0, 1.0))).otherwise(F.lit(balanced.get(0.0, 1.0))).alias("w_bal"),
+        F.when(fraud, F.lit(n0 / n1 if n0 and n1 else 1.0)).otherwise(F.lit(1.0)).alias("w_pos"),
     )
-    if_m = _metrics(test_scored, "anomaly")
-    _phase(started, "isolation_forest")
-    bundle_io.save_forest(
-        spark,
-        path,
-        forest,
-        {"kind": kind, "feature_count": len(state.names), "trees": forest_trees, "sample_size": 256, "offset": forest.offset,
-         "contamination": contamination, **if_m},
+    return _materialise(feats, f"{work}/features")
+
+
+def _train_classifier(
+    spark: SparkSession, feats: DataFrame, kind: str, path: str, name: str, params: boosting.GBTParams, weight: str
+) -> None:
+    """Fit, calibrate, measure on the test split and save one classifier."""
+    train, valid, test = (feats.filter(F.col("split") == s) for s in ("train", "validation", "test"))
+    fitted = boosting.fit_with_early_stopping(train, valid, params, weight, work_path(spark, "training", name, fresh=True))
+    ab = boosting.fit_platt(boosting.model_log_odds(fitted.model, valid))
+    scored = _scored(test, fitted.model, name, ab)
+    names = bundle_io.load_state(spark, path).names
+    meta = {
+        "kind": kind,
+        "feature_count": len(names),
+        "features": names,
+        "trees": fitted.best,
+        "calibration": list(ab) if ab else None,
+        "history": fitted.history,
+        "params": params.__dict__,
+        "raw_metrics": _metrics(scored, f"{name}_raw"),
+        **_metrics(scored, f"{name}_prob"),
+    }
+    bundle_io.save_classifier(spark, path, name, fitted.model, meta)
+
+
+def _train_forest(spark: SparkSession, feats: DataFrame, kind: str, path: str, trees: int) -> None:
+    """Grow the isolation forest, set its offset at 2% contamination, measure and save it."""
+    train, test = (feats.filter(F.col("split") == s) for s in ("train", "test"))
+    forest = isolation.fit_forest(train, [F.col("position")], trees=trees, sample_size=256, seed=SEED)
+    scores = _materialise(
+        train.select(isolation.isolation_score_column(forest).alias("s")), work_path(spark, "training", "isolation", fresh=True)
     )
-    results.append(("isolation_forest", if_m["test_rows"], if_m["roc_auc"], if_m["average_precision"]))
-    ens = _metrics(test_scored.withColumn("_mean", (F.col("gbt_primary_prob") + F.col("gbt_secondary_prob")) / 2), "_mean")
-    results.append(("ensemble", ens["test_rows"], ens["roc_auc"], ens["average_precision"]))
-    fraud_rate = n1 / n if n else None
+    forest.offset = float(scores.agg(F.percentile_approx("s", 0.98, 100000).alias("o")).first()["o"])
+    contamination = scores.agg(F.avg((F.col("s") > F.lit(forest.offset)).cast("double"))).first()[0]
+    anomaly = isolation.anomaly_probability(isolation.isolation_score_column(forest), forest.offset)
+    meta = {
+        "kind": kind,
+        "feature_count": len(bundle_io.load_state(spark, path).names),
+        "trees": trees,
+        "sample_size": 256,
+        "offset": forest.offset,
+        "contamination": contamination,
+        **_metrics(test.withColumn("anomaly", anomaly), "anomaly"),
+    }
+    bundle_io.save_forest(spark, path, forest, meta)
+
+
+def train_members(
+    spark: SparkSession,
+    folder: str,
+    kind: str,
+    path: str,
+    members: tuple[str, ...],
+    primary: boosting.GBTParams = boosting.PRIMARY,
+    secondary: boosting.GBTParams = boosting.SECONDARY,
+    forest_trees: int = 200,
+    refit: bool = False,
+) -> DataFrame:
+    """Train and save the named members of a bundle; returns the rows they were trained and measured on."""
+    feats = _training_features(spark, folder, kind, path, refit)
+    jobs = {
+        "gbt_primary": lambda: _train_classifier(spark, feats, kind, path, "gbt_primary", primary, "w_bal"),
+        "gbt_secondary": lambda: _train_classifier(spark, feats, kind, path, "gbt_secondary", secondary, "w_pos"),
+        bundle_io.ANOMALY: lambda: _train_forest(spark, feats, kind, path, forest_trees),
+    }
+    ship_package(spark)
+    # Members do not depend on each other: their many small Spark jobs run side by side.
+    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
+        for done in [pool.submit(jobs[name]) for name in members]:
+            done.result()
+    return feats
+
+
+def train_bundle(
+    spark: SparkSession,
+    folder: str,
+    kind: str,
+    path: str,
+    primary: boosting.GBTParams = boosting.PRIMARY,
+    secondary: boosting.GBTParams = boosting.SECONDARY,
+    forest_trees: int = 200,
+) -> DataFrame:
+    """Train, calibrate, evaluate and save all members; appends a record of the run to `<path>/runs`."""
+    started = time.time()
+    feats = train_members(spark, folder, kind, path, bundle_io.MEMBERS, primary, secondary, forest_trees, refit=True)
+    b = bundle_io.load(spark, path)
+    test = feats.filter(F.col("split") == "test")
+    for name, clf in b.classifiers.items():
+        test = _scored(test, clf.model, name, clf.calibration)
+    both = _metrics(test.withColumn("_mean", (F.col("gbt_primary_prob") + F.col("gbt_secondary_prob")) / 2), "_mean")
+    metas = {**{name: clf.meta for name, clf in b.classifiers.items()}, bundle_io.ANOMALY: b.forest_meta, "ensemble": both}
+    results = [(name, m["test_rows"], m["roc_auc"], m["average_precision"]) for name, m in metas.items()]
+    labelled = feats.agg(F.count(F.lit(1)).alias("rows"), F.avg("label").alias("fraud_rate")).first()
     record = {
         "kind": kind,
         "folder": folder,
         "bundle": path,
-        "rows": split.count(),
-        "train_rows": n,
-        "fraud_rate": fraud_rate,
-        "features": state.names,
+        "rows": labelled["rows"],
+        "fraud_rate": labelled["fraud_rate"],
+        "features": b.state.names,
+        "parameters": {
+            "gbt_primary": primary.__dict__,
+            "gbt_secondary": secondary.__dict__,
+            bundle_io.ANOMALY: {"trees": forest_trees, "sample_size": 256, "contamination": 0.02},
+        },
         "metrics": {m: {"test_rows": t, "roc_auc": a, "average_precision": p} for m, t, a, p in results},
         "seed": SEED,
         "duration_seconds": time.time() - started,
@@ -180,19 +213,15 @@ def default_bundle_path(spark: SparkSession, folder: str, kind: str = "card") ->
     return work_path(spark, "bundles", f"{kind}-{digest}")
 
 
-def ensure_bundle(spark: SparkSession, folder: str, kind: str = "card", path: str | None = None) -> bundle_io.Bundle:
-    """Load the bundle for a folder, training it first when it is missing or incomplete."""
+def ensure_bundle(
+    spark: SparkSession, folder: str, kind: str = "card", path: str | None = None, members: tuple[str, ...] = bundle_io.MEMBERS
+) -> bundle_io.Bundle:
+    """Load the named members of a folder's bundle, training those first that it does not hold yet."""
     target = path or default_bundle_path(spark, folder, kind)
-    if not bundle_io.exists(spark, f"{target}/{bundle_io.ANOMALY}/metadata"):
-        train_bundle(spark, folder, kind, target)
-    return bundle_io.load(spark, target)
-
-
-def _metrics_table(spark: SparkSession, b: bundle_io.Bundle) -> DataFrame:
-    rows = [(n, c.meta["test_rows"], c.meta["roc_auc"], c.meta["average_precision"]) for n, c in b.classifiers.items()]
-    if b.forest_meta:
-        rows.append((bundle_io.ANOMALY, b.forest_meta["test_rows"], b.forest_meta["roc_auc"], b.forest_meta["average_precision"]))
-    return spark.createDataFrame(rows, "model string, test_rows bigint, roc_auc double, average_precision double")
+    missing = tuple(m for m in members if not bundle_io.exists(spark, f"{target}/{m}/metadata"))
+    if missing:
+        train_members(spark, folder, kind, target, missing)
+    return bundle_io.load(spark, target, members)
 
 
 def train_card_ensemble(spark: SparkSession, folder: str, bundle: str | None = None) -> DataFrame:
@@ -205,7 +234,7 @@ def train_merchant_ensemble(spark: SparkSession, folder: str, bundle: str | None
 
 
 def _classifier_summary(spark: SparkSession, folder: str, name: str, bundle: str | None) -> DataFrame:
-    b = ensure_bundle(spark, folder, "card", bundle)
+    b = ensure_bundle(spark, folder, "card", bundle, (name,))
     m = b.classifiers[name].meta
     raw = m["raw_metrics"]
     return spark.createDataFrame(
@@ -223,14 +252,14 @@ def train_gbt_secondary(spark: SparkSession, folder: str, bundle: str | None = N
 
 
 def gbt_early_stopping(spark: SparkSession, folder: str, bundle: str | None = None, model: str = "gbt_primary") -> DataFrame:
-    b = ensure_bundle(spark, folder, "card", bundle)
+    b = ensure_bundle(spark, folder, "card", bundle, (model,))
     m = b.classifiers[model].meta
     rows = [(int(r), a, int(r) == int(m["trees"])) for r, a in m["history"]]
     return spark.createDataFrame(rows, "round int, validation_auc double, best boolean")
 
 
 def train_isolation_forest(spark: SparkSession, folder: str, bundle: str | None = None) -> DataFrame:
-    b = ensure_bundle(spark, folder, "card", bundle)
+    b = ensure_bundle(spark, folder, "card", bundle, (bundle_io.ANOMALY,))
     m = b.forest_meta
     return spark.createDataFrame(
         [(int(m["trees"]), int(m["sample_size"]), float(m["offset"]), float(m["contamination"]))],
@@ -245,8 +274,7 @@ def model_scores(b: bundle_io.Bundle, df: DataFrame) -> DataFrame:
     """Add `features` and per-member columns: `<model>_prob` (calibrated), `anomaly`, `iso_s`."""
     out = featurize.assemble(df, b.state)
     for name, clf in b.classifiers.items():
-        ab = tuple(clf.meta["calibration"]) if clf.meta.get("calibration") else None
-        out = _scored(out, clf.model, name, ab)
+        out = _scored(out, clf.model, name, clf.calibration)
     if b.forest is not None:
         out = out.withColumn("iso_s", isolation.isolation_score_column(b.forest)).withColumn(
             "anomaly", isolation.anomaly_probability(F.col("iso_s"), b.forest.offset)
@@ -272,7 +300,7 @@ def scores_map(members: dict[str, Column]) -> Column:
 def predict_fraud_probability(spark: SparkSession, folder: str, model: str = "gbt_primary", bundle: str | None = None) -> DataFrame:
     if model not in bundle_io.CLASSIFIERS:
         raise ValueError(f"unknown classifier {model!r}")
-    b = ensure_bundle(spark, folder, "card", bundle)
+    b = ensure_bundle(spark, folder, "card", bundle, (model,))
     rows = cards.valid_rows(read_table(spark, folder, "card_txns"))
     scored = model_scores(bundle_io.Bundle(b.path, b.state, {model: b.classifiers[model]}), rows)
     p = F.col(f"{model}_prob")
@@ -280,7 +308,7 @@ def predict_fraud_probability(spark: SparkSession, folder: str, model: str = "gb
 
 
 def calibrate_scores(spark: SparkSession, folder: str, bundle: str | None = None) -> DataFrame:
-    b = ensure_bundle(spark, folder, "card", bundle)
+    b = ensure_bundle(spark, folder, "card", bundle, ("gbt_primary",))
     test = split_rows(spark, folder, "card").filter(F.col("split") == "test")
     one = bundle_io.Bundle(b.path, b.state, {"gbt_primary": b.classifiers["gbt_primary"]})
     scored = model_scores(one, test)
@@ -291,7 +319,7 @@ def calibrate_scores(spark: SparkSession, folder: str, bundle: str | None = None
 
 
 def anomaly_scores(spark: SparkSession, folder: str, bundle: str | None = None) -> DataFrame:
-    b = ensure_bundle(spark, folder, "card", bundle)
+    b = ensure_bundle(spark, folder, "card", bundle, (bundle_io.ANOMALY,))
     rows = cards.valid_rows(read_table(spark, folder, "card_txns"))
     scored = model_scores(bundle_io.Bundle(b.path, b.state, {}, b.forest, b.forest_meta), rows)
     return scored.select("transaction_id", F.col("anomaly").alias("anomaly_score"), (F.col("iso_s") > F.lit(b.forest.offset)).alias("is_anomaly"))
@@ -331,12 +359,14 @@ def shap_column(b: bundle_io.Bundle, name: str = "gbt_primary") -> Column:
     ens = b.classifiers[name].ensemble
 
     @F.pandas_udf(T.ArrayType(T.DoubleType()))
-    def shap(features: pd.Series) -> pd.Series:
-        if len(features) == 0:
-            return pd.Series([], dtype=object)
-        X = np.stack(features.to_numpy())
-        phi = 2.0 * tree_shap(ens, X)  # MLlib probability is sigmoid(2 * margin)
-        return pd.Series(list(phi))
+    def shap(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        leaves = leaf_rules(ens)  # once for all batches of a task
+        for features in batches:
+            if len(features) == 0:
+                yield pd.Series([], dtype=object)
+                continue
+            phi = 2.0 * tree_shap(leaves, np.stack(features.to_numpy()))  # MLlib probability is sigmoid(2 * margin)
+            yield pd.Series(list(phi))
 
     return shap(vector_to_array("features"))
 
@@ -356,7 +386,7 @@ def contributions_column(b: bundle_io.Bundle, name: str = "gbt_primary") -> Colu
 
 def shap_explanations(spark: SparkSession, folder: str, bundle: str | None = None) -> DataFrame:
     ship_package(spark)
-    b = ensure_bundle(spark, folder, "card", bundle)
+    b = ensure_bundle(spark, folder, "card", bundle, ("gbt_primary",))
     rows = cards.valid_rows(read_table(spark, folder, "card_txns"))
     feats = featurize.assemble(rows, b.state)
     ev = 2.0 * expected_value(b.classifiers["gbt_primary"].ensemble)
@@ -364,9 +394,14 @@ def shap_explanations(spark: SparkSession, folder: str, bundle: str | None = Non
 
 
 def explain_transactions(spark: SparkSession, folder: str, top_n: int = 8, bundle: str | None = None, use_models: bool = True) -> DataFrame:
-    """Explain with the primary classifier, else the secondary, else the rules (one choice per run)."""
+    """Explain with the primary classifier, else the secondary, else the rules (one choice per run).
+
+    A given bundle is taken as it is; without one, the folder's own is used and trained if need be.
+    """
     rows = cards.valid_rows(read_table(spark, folder, "card_txns"))
-    b = ensure_bundle(spark, folder, "card", bundle) if use_models else None
+    b = None
+    if use_models:
+        b = bundle_io.load(spark, bundle) if bundle else ensure_bundle(spark, folder, members=("gbt_primary",))
     explainer = next((n for n in bundle_io.CLASSIFIERS if b is not None and n in b.classifiers), "rule_based")
     if explainer == "rule_based":
         contribs = rules.rule_explanation()
@@ -382,7 +417,7 @@ def explain_transactions(spark: SparkSession, folder: str, top_n: int = 8, bundl
 
 
 def feature_importance(spark: SparkSession, folder: str, bundle: str | None = None) -> DataFrame:
-    b = ensure_bundle(spark, folder, "card", bundle)
+    b = ensure_bundle(spark, folder, "card", bundle, ("gbt_primary",))
     counts, gains = split_importance(b.classifiers["gbt_primary"].ensemble)
     total = float(gains.sum())
     rows = [(n, int(c), float(g / total) if total > 0 else 0.0) for n, c, g in zip(b.state.names, counts, gains)]
