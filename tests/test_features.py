@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.conftest import duck, odd_dir, rows_equal, sf_dir
 from txrisk.operators import features, sampling, velocity
 from txrisk.plans import feature_jobs
+from txrisk.sources.tables import read_table
 
 FOLDERS = [sf_dir("sf0.01"), odd_dir()]
 TABLES = ["card_txns", "merchant_txns"]
@@ -121,3 +122,11 @@ def test_take_first_is_a_sub_multiset(spark):
     df = spark.createDataFrame([(i % 3,) for i in range(100)], "x int").withColumn("pos", F.monotonically_increasing_id())
     got = sampling.take_first(df, 40, 1, [F.col("pos")], buckets=16)
     assert got.count() == 40 and got.select("pos").distinct().count() == 40
+
+
+def test_merchant_matrix_keeps_rows_without_an_amount(spark):
+    rows = read_table(spark, sf_dir("sf0.001"), "merchant_txns").limit(6)
+    unset = rows.limit(1).withColumn("transaction_id", F.lit("no_amount")).withColumn("amount", F.lit(None).cast("double"))
+    out = {r.transaction_id: r.features for r in features.merchant_feature_matrix(rows.unionByName(unset)).collect()}
+    assert len(out) == 7
+    assert out["no_amount"][features.MERCHANT_FEATURES.index("amount_percentile")] == 0.0

@@ -229,3 +229,8 @@ SELECT action, count(*) AS transaction_count,
   round(avg(s), 4) AS avg_fraud_score
 FROM decided GROUP BY action
 """
+
+
+def decision_time() -> Column:
+    """Creation time of a decision in epoch seconds: the event time, or now where the event has none."""
+    return F.unix_micros(F.coalesce(F.col("timestamp"), F.current_timestamp())) / F.lit(1e6)

@@ -122,9 +122,13 @@ def card_row_features(df: DataFrame) -> DataFrame:
     )
 
 
-def amount_percentile(df: DataFrame, amount: str = "amount", out: str = "amount_percentile") -> DataFrame:
+def amount_percentile(
+    df: DataFrame, amount: str = "amount", out: str = "amount_percentile", keep_unusable: bool = False
+) -> DataFrame:
     """(below + (ties + 1) / 2) / n over rows whose amount is neither null nor NaN.
 
+    Other rows are left out, or kept with a null percentile if `keep_unusable`.
+
     Rows collapse to distinct amounts first (a partial aggregate), running
     totals are taken over the distinct amounts, and the result joins back on
     the amount. A hot amount is one row in the running totals; its join-back
@@ -137,14 +141,19 @@ def amount_percentile(df: DataFrame, amount: str = "amount", out: str = "amount_
     pct = cum.crossJoin(n).select(  # n is a single aggregate row
         "_a", ((F.col("_below") + (F.col("_ties") + 1) / 2.0) / F.col("_n")).alias(out)
     )
+    if keep_unusable:
+        return df.join(pct, df[amount] == pct["_a"], "left").drop("_a")
     return rows.join(pct, rows[amount] == pct["_a"], "inner").drop("_a")
 
 
-def amount_zscore(df: DataFrame, amount: str = "amount", out: str = "amount_zscore") -> DataFrame:
-    """(amount - mean) / sample deviation over rows with a usable amount; null when undefined."""
+def amount_zscore(df: DataFrame, amount: str = "amount", out: str = "amount_zscore", keep_unusable: bool = False) -> DataFrame:
+    """(amount - mean) / sample deviation over rows with a usable amount; null when undefined.
+
+    Other rows are left out, or kept without a usable score if `keep_unusable`.
+    """
     rows = df.filter(usable(F.col(amount)))
     stats = rows.agg(F.avg(amount).alias("_m"), F.stddev_samp(amount).alias("_s"))
-    return rows.crossJoin(stats).withColumn(  # stats is a single aggregate row
+    return (df if keep_unusable else rows).crossJoin(stats).withColumn(  # stats is a single aggregate row
         out, F.when(F.col("_s") > 0, (F.col(amount) - F.col("_m")) / F.col("_s"))
     ).drop("_m", "_s")
 
@@ -286,9 +295,10 @@ def fraud_type_counts(df: DataFrame) -> DataFrame:
 
 
 def merchant_feature_columns(df: DataFrame, codes_model=None) -> DataFrame:
+    """All 27 merchant features as columns; rows without an amount stay, with null amount features."""
     feats = merchant_row_features(df)
-    feats = amount_percentile(feats)
-    feats = amount_zscore(feats)
+    feats = amount_percentile(feats, keep_unusable=True)
+    feats = amount_zscore(feats, keep_unusable=True)
     model = codes_model or fit_category_codes(df)
     return apply_category_codes(model, feats)
 

@@ -484,11 +484,11 @@ DECISION_COLUMNS = [
 
 
 def log_rows(decided: DataFrame) -> DataFrame:
-    """Decision-log rows: id from the source position, creation time from the event time."""
+    """Decision-log rows: id from the source position, and a creation time that is always set."""
     return decided.select(
         F.col("position").alias("id"),
         "transaction_id",
-        (F.unix_micros(F.col("timestamp")) / F.lit(1e6)).alias("created_at"),
+        cards.decision_time().alias("created_at"),
         "amount",
         "fraud_score",
         "action",
