@@ -44,8 +44,8 @@ TEXTS_PER_BATCH = 256
 _BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 #: Members of each family that all others are compared with first.
 HUBS = 8
-#: Sets of a family that one task holds at a time.
-BLOCK = 2048
+#: Shingles of a family's sets that one task holds at a time, on average.
+BLOCK = 1 << 20
 
 
 class Threshold:
@@ -305,10 +305,11 @@ def overlaps(members: list[np.ndarray], queries: list[np.ndarray]) -> Iterator[n
 
 
 def links_in_blocks(members: DataFrame, queries: DataFrame, limit: Threshold) -> DataFrame:
-    """Links (a, b) between `queries` and `members` of the same family, both (family, blocks, key, root, tokens).
+    """Links (a, b) between `queries` and `members` of the same family, both (family, blocks, parts, key, root, tokens).
 
-    Members are split into blocks of bounded size, and each block meets all queries of
-    its family. A query gives one link for each component that it reaches in a block.
+    A family's members are split into `blocks` and its queries into `parts`, so that both
+    fit in memory. Each block meets each part. A query gives one link for each component
+    that it reaches in a block.
     """
 
     def meet(left: pa.Table, right: pa.Table) -> pa.Table:
@@ -323,34 +324,42 @@ def links_in_blocks(members: DataFrame, queries: DataFrame, limit: Threshold) ->
                 b.append(keys[found])
         return pa.table({"a": np.concatenate(a), "b": np.concatenate(b)})
 
-    members = members.withColumn("block", F.pmod(F.xxhash64("key"), "blocks"))
-    queries = queries.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-    columns = ["family", "block", "key", "root", "tokens"]
-    return members.select(columns).groupBy("family", "block").cogroup(queries.select([F.col(c).alias(f"query_{c}") for c in columns]).groupBy("query_family", "query_block")).applyInArrow(meet, "a long, b long")
+    def each(count: str):
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
 
+    members = members.withColumn("block", F.pmod(F.xxhash64("key"), "blocks")).withColumn("part", each("parts"))
+    queries = queries.withColumn("part", F.pmod(F.xxhash64("key"), "parts")).withColumn("block", each("blocks"))
+    columns = ["family", "block", "part", "key", "root", "tokens"]
+    left = members.select(columns).groupBy("family", "block", "part")
+    right = queries.select([F.col(c).alias(f"query_{c}") for c in columns]).groupBy("query_family", "query_block", "query_part")
+    return left.cogroup(right).applyInArrow(meet, "a long, b long")
 
-def join_families(signs: DataFrame, sets: DataFrame, links: DataFrame, limit: Threshold) -> DataFrame:
-    """Components (node, root) over `links` and over those among sets that share any of `signs` (sign, key).
+
+def join_families(indexed: DataFrame, sets: DataFrame, links: DataFrame, limit: Threshold) -> DataFrame:
+    """Components (node, root) over `links` and over those among `indexed` sets (key, n_shingles, signs) that share any sign.
 
     Sets that share signs, directly or through others, form a family. All of a family
     are first compared with HUBS of its members, which joins most of them. Then the
     sets outside its largest component are compared with the whole family. Links
     inside that component can't change the result.
     """
+    signs = indexed.select("key", F.explode("signs").alias("sign"))
     first = signs.groupBy("sign").agg(F.min("key").alias("b"), F.max("key").alias("most")).where("b <> most").select("sign", "b")
     met = signs.join(first, "sign").select(F.col("key").alias("a"), "b").distinct()
-    families = stored(connected_components(met).select(F.col("node").alias("key"), F.col("root").alias("family")), "families")
+    families = connected_components(met).select(F.col("node").alias("key"), F.col("root").alias("family"))
+    families = stored(families.join(indexed.select("key", "n_shingles"), "key"), "families")
     hubs = [F.min(F.struct(F.xxhash64("key", F.lit(i)).alias("h"), F.col("key"))).alias(f"h{i}") for i in range(HUBS)]
-    about = families.groupBy("family").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"), *hubs)
-    members = families.join(about.select("family", "blocks"), "family").join(sets, "key").withColumn("root", F.col("key"))
+    about = families.groupBy("family").agg(F.ceil(F.sum("n_shingles") / BLOCK).alias("blocks"), *hubs)
+    members = families.join(about.select("family", "blocks", F.lit(1).cast("long").alias("parts")), "family").join(sets, "key").withColumn("root", F.col("key"))
     chosen = about.select(F.explode(F.array_distinct(F.array(*[F.col(f"h{i}.key") for i in range(HUBS)]))).alias("key"))
     links = links.union(links_in_blocks(members, members.join(chosen, "key", "left_semi"), limit))
     components = stored(connected_components(links), "components")
 
     placed = families.join(components.withColumnRenamed("node", "key"), "key", "left").withColumn("root", F.coalesce("root", "key"))
     placed = stored(placed, "placed")
-    sizes = placed.groupBy("family", "root").agg(F.count("*").alias("n")).groupBy("family").agg(F.max(F.struct("n", "root")).alias("most"), F.ceil(F.sum("n") / BLOCK).alias("blocks"), F.count("*").alias("parts"))
-    apart = placed.join(sizes.where("parts > 1").select("family", "blocks", F.col("most.root").alias("main")), "family")
+    sizes = placed.groupBy("family", "root").agg(F.sum("n_shingles").alias("n")).groupBy("family").agg(F.max(F.struct("n", "root")).alias("most"), F.sum("n").alias("n"), F.count("*").alias("components"))
+    blocks, parts = F.ceil(F.col("n") / BLOCK), F.ceil((F.col("n") - F.col("most.n")) / BLOCK)
+    apart = placed.join(sizes.where("components > 1").select("family", blocks.alias("blocks"), parts.alias("parts"), F.col("most.root").alias("main")), "family")
     members = apart.join(sets, "key")
     more = stored(links_in_blocks(members, members.where("root <> main"), limit), "links")
     if more.isEmpty():
@@ -394,6 +403,5 @@ def grouped(docs: DataFrame, width: int, limit: Threshold) -> tuple[DataFrame, D
     wanted = spark.sparkContext.broadcast(wanted_filter(keys, described))
     sets = stored(sets_of(texts, width, wanted), "tokens")
     links = verified(pairs, sets, limit)
-    signs = families.select("key", F.explode("signs").alias("sign"))
-    roots = join_families(signs, sets, links, limit)
+    roots = join_families(families, sets, links, limit)
     return described.drop("signs"), roots
