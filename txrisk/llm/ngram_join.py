@@ -63,7 +63,7 @@ class Threshold:
 
     def most_difference(self, total):
         """Shingles that two similar sets of this total size don't share."""
-        return total * (self.whole - self.part) // (self.whole + self.part)
+        return total * (self.whole - self.part) / (self.whole + self.part)
 
     def linked(self, shared, total):
         return shared * self.whole >= (total - shared) * self.part
@@ -93,6 +93,18 @@ def unpacked(cell: pa.BinaryScalar) -> np.ndarray:
     return np.pad(raw, ((0, 0), (0, 2))).view("<u8")[:, 0]
 
 
+def parities(tokens: np.ndarray) -> np.ndarray:
+    """A sketch of a set: for each class of shingles, whether the set has an odd number of them.
+
+    Each shingle that only one of two sets has changes one bit, so that two sets differ
+    in at least as many shingles as their bits do. There are about as many classes as
+    shingles, and always a power of two, so a sketch folds to half its length.
+    """
+    classes = max(64, 1 << (len(tokens) - 1).bit_length())
+    odd = np.bincount((tokens & np.uint64(classes - 1)).astype(np.int64), minlength=classes) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def in_filter(bits: np.ndarray, values: np.ndarray) -> np.ndarray:
     slot = values >> np.uint64(64 - FILTER_BITS)
     return (bits[slot >> np.uint64(3)] >> (np.uint64(7) - (slot & np.uint64(7))).astype(np.uint8) & 1).astype(bool)
@@ -168,7 +180,7 @@ def combinations(tokens: np.ndarray, n: int, limit: Threshold) -> np.ndarray:
     for low, high in ((band - 1, band), (band, band), (band, band + 1)):
         if low < 0:
             continue
-        apart = limit.most_difference(edges[low + 1] + edges[high + 1] - 2)
+        apart = int(limit.most_difference(edges[low + 1] + edges[high + 1] - 2))
         classes = 2 * apart + 2
         of = (scrambled % np.uint64(classes)).astype(np.int64)
         sums = np.zeros(classes, np.uint64)
@@ -182,20 +194,22 @@ def combinations(tokens: np.ndarray, n: int, limit: Threshold) -> np.ndarray:
 
 
 def describe_sets(texts: DataFrame, width: int, limit: Threshold, frequent) -> DataFrame:
-    """For each document: id, size and key of its set, and the combinations of frequent shingles that it is indexed by."""
+    """For each document: id, size, key and sketch of its set, and the combinations of frequent shingles that it is indexed by."""
 
     def describe(batches):
         for batch in batches:
-            sizes, keys, signs = [], [], []
+            sizes, keys, sketches, signs = [], [], [], []
             for tokens in shingle_sets(batch.column(1), width):
                 sizes.append(len(tokens))
                 keys.append(set_key(tokens) if len(tokens) else None)
+                sketches.append(parities(tokens))
                 often = tokens[in_filter(frequent.value, tokens)]
                 enough = len(tokens) and len(often) >= limit.least_overlap(len(tokens))
                 signs.append(combinations(often, len(tokens), limit).astype(np.int64) if enough else None)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), pa.array(signs, pa.list_(pa.int64()))], ["doc_id", "n_shingles", "key", "signs"])
+            longs = pa.list_(pa.int64())
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), pa.array(sketches, longs), pa.array(signs, longs)], ["doc_id", "n_shingles", "key", "sketch", "signs"])
 
-    return texts.select("doc_id", "text").mapInArrow(describe, "doc_id long, n_shingles long, key long, signs array<long>")
+    return texts.select("doc_id", "text").mapInArrow(describe, "doc_id long, n_shingles long, key long, sketch array<long>, signs array<long>")
 
 
 def pairs_by_rare_shingle(texts: DataFrame, width: int, limit: Threshold, range_bits: int, frequent) -> DataFrame:
@@ -243,6 +257,23 @@ def pairs_by_rare_shingle(texts: DataFrame, width: int, limit: Threshold, range_
     return dealt.groupBy("range").applyInArrow(meet, "a long, b long").distinct()
 
 
+def sifted(pairs: DataFrame, described: DataFrame, limit: Threshold) -> DataFrame:
+    """The pairs (a, b) that their sketches don't prove to differ too much."""
+    known = described.join(pairs.select(F.explode(F.array("a", "b")).alias("key")), "key", "left_semi").dropDuplicates(["key"])
+    left, right = (known.select(F.col("key").alias(k), F.col("n_shingles").alias(f"n_{k}"), F.col("sketch").alias(f"sketch_{k}")) for k in "ab")
+    size = F.least(F.size("sketch_a"), F.size("sketch_b"))
+    longer = F.greatest(F.size("sketch_a"), F.size("sketch_b"))
+
+    def fitted(name: str):
+        halves = F.slice(name, F.lit(1), size), F.slice(name, size + 1, size)
+        return F.when(F.size(name) > size, F.zip_with(*halves, lambda x, y: x.bitwiseXOR(y))).otherwise(F.col(name))
+
+    bits = F.zip_with(fitted("sketch_a"), fitted("sketch_b"), lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    apart = F.aggregate(bits, F.lit(0), lambda n, m: n + m)
+    near = apart <= limit.most_difference(F.col("n_a") + F.col("n_b"))
+    return pairs.join(right, "b").join(left, "a").where((longer > 2 * size) | near).select("a", "b")
+
+
 def wanted_filter(keys: DataFrame, described: DataFrame) -> np.ndarray:
     """A bit table of fixed size over one document for each of `keys`; it may let others pass.
 
@@ -398,10 +429,11 @@ def grouped(docs: DataFrame, width: int, limit: Threshold) -> tuple[DataFrame, D
     frequent = spark.sparkContext.broadcast(frequent_shingles(texts, width, range_bits))
     described = stored(describe_sets(texts, width, limit, frequent), "sets")
     pairs = stored(pairs_by_rare_shingle(texts, width, limit, range_bits, frequent), "pairs")
+    pairs = stored(sifted(pairs, described, limit), "pairs")
     families = described.where("signs is not null").dropDuplicates(["key"])
     keys = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).union(families.select("key"))
     wanted = spark.sparkContext.broadcast(wanted_filter(keys, described))
     sets = stored(sets_of(texts, width, wanted), "tokens")
     links = verified(pairs, sets, limit)
     roots = join_families(families, sets, links, limit)
-    return described.drop("signs"), roots
+    return described.drop("sketch", "signs"), roots
