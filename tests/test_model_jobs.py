@@ -16,7 +16,7 @@ from tests.conftest import sf_dir
 from txrisk.models import boosting, bundle as bundle_io
 from txrisk.operators import cards
 from txrisk.plans import model_jobs, stream_jobs
-from txrisk.sources.tables import read_table
+from txrisk.sources.tables import read_table, read_with_position
 
 FOLDER = sf_dir("sf0.01")
 
@@ -110,3 +110,26 @@ def test_catalog_and_early_stopping_rows(spark, bundle_path):
     imp = model_jobs.feature_importance(spark, FOLDER, bundle=bundle_path).collect()
     assert len(imp) == 49 and abs(sum(r.gain_importance for r in imp) - 1.0) < 1e-9
     assert np.all([r.gain_importance == 0 for r in imp if r.split_count == 0])
+
+
+def test_log_takes_each_source_row_once_when_a_file_is_added_in_front(spark, tmp_path):
+    table = tmp_path / "card_txns.parquet"
+    txns = read_table(spark, FOLDER, "card_txns").limit(30).toPandas()
+    table.mkdir()
+    txns[:20].to_parquet(table / "b.parquet", coerce_timestamps="us")
+    log = str(tmp_path / "log")
+
+    def decide_all():
+        rows = read_with_position(spark, str(tmp_path), "card_txns", keep_source=True)
+        made_up = {c: F.lit(None).cast("string") for c in model_jobs.DECISION_COLUMNS if c != "transaction_id"}
+        rows = rows.withColumns(made_up).withColumn("created_at", cards.decision_time())
+        model_jobs.append_new(model_jobs.log_rows(rows, "source_file", "source_row"), log)
+        return spark.read.parquet(log).toPandas()
+
+    first = decide_all()
+    assert len(first) == 20 and len(decide_all()) == 20
+    txns[20:].to_parquet(table / "a.parquet", coerce_timestamps="us")
+    both = decide_all()
+    assert len(both) == 30 and both["id"].is_unique and both["created_at"].notna().all()
+    assert set(first["id"]) == set(both[both["source_file"].str.endswith("b.parquet")]["id"])
+    assert sorted(both["transaction_id"].map(str)) == sorted(txns["transaction_id"].map(str))

@@ -483,12 +483,12 @@ DECISION_COLUMNS = [
 ]
 
 
-def log_rows(decided: DataFrame) -> DataFrame:
-    """Decision-log rows: id from the source position, and a creation time that is always set."""
+def log_rows(decided: DataFrame, *more: str) -> DataFrame:
+    """Decision-log rows with the id from the source position, and the columns `more`."""
     return decided.select(
         F.col("position").alias("id"),
         "transaction_id",
-        cards.decision_time().alias("created_at"),
+        "created_at",
         "amount",
         "fraud_score",
         "action",
@@ -497,18 +497,23 @@ def log_rows(decided: DataFrame) -> DataFrame:
         "model_scores",
         "credit_limit_current",
         "credit_limit_recommended",
+        *more,
     )
 
 
-def append_new(df: DataFrame, path: str, key: str = "id") -> None:
-    """Append rows whose key is not in the table yet: re-running the same input adds nothing."""
-    spark = df.sparkSession
-    try:
-        existing = spark.read.parquet(path).select(key)
-        df = df.join(existing, key, "left_anti")
-    except Exception:  # first write: no table yet
-        pass
-    df.write.mode("append").parquet(path)
+def append_new(rows: DataFrame, path: str) -> None:
+    """Append the log rows whose source row is not in the log yet: re-running the same input adds nothing.
+
+    A source row is known by its file and its index there, as positions shift when
+    files are added. New rows get ids above all that the log holds.
+    """
+    spark = rows.sparkSession
+    if bundle_io.exists(spark, path):
+        logged = spark.read.schema(rows.schema).parquet(path)
+        last = logged.agg(F.max("id")).first()[0]
+        rows = rows.join(logged.select("source_file", "source_row"), ["source_file", "source_row"], "left_anti")
+        rows = rows.withColumn("id", F.col("id") + F.lit(-1 if last is None else last) + 1)
+    rows.write.mode("append").parquet(path)
 
 
 def decide_card_transactions(
@@ -517,12 +522,14 @@ def decide_card_transactions(
     """Batch decisions for valid card rows; invalid rows are quarantined; every decision is logged."""
     ship_package(spark)
     b = ensure_bundle(spark, folder, "card", bundle)
-    txns = read_with_position(spark, folder, "card_txns")
+    txns = read_with_position(spark, folder, "card_txns", keep_source=True)
     valid, invalid = cards.split_valid(txns)
     cards.write_quarantine(invalid, quarantine or work_path(spark, "quarantine", "card_txns", fresh=True))
-    work = work_path(spark, "decisions", fresh=True)
-    decided = _materialise(decide(b, valid, read_table(spark, folder, "accounts")), work)
-    append_new(log_rows(decided), log_path or work_path(spark, "decision_log", hashlib.sha1(folder.encode()).hexdigest()[:12]))
+    source = ["source_file", "source_row"]
+    decided = decide(b, valid, read_table(spark, folder, "accounts")).withColumn("created_at", cards.decision_time())
+    decided = decided.select(*DECISION_COLUMNS, "position", "created_at", "amount", *source)
+    decided = _materialise(decided, work_path(spark, "decisions", fresh=True))
+    append_new(log_rows(decided, *source), log_path or work_path(spark, "decision_log", hashlib.sha1(folder.encode()).hexdigest()[:12]))
     return decided.select(*DECISION_COLUMNS)
 
 
@@ -537,8 +544,8 @@ def backfill_decision_log(
     rows = cards.valid_rows(txns).filter(F.col("class").isNotNull() & F.col("timestamp").isNotNull()).filter(
         F.unix_micros("timestamp") / F.lit(1e6) < as_of_s
     )
-    d = decide(b, rows, read_table(spark, folder, "accounts"))
-    base = log_rows(d).join(d.select(F.col("position").alias("id"), F.col("class")), "id")
+    decided = decide(b, rows, read_table(spark, folder, "accounts")).withColumn("created_at", cards.decision_time())
+    base = _materialise(log_rows(decided, "class"), work_path(spark, "decisions", fresh=True))  # scored once for both tables
     review = F.col("action") == "step_up_review"
     pending = review & (F.col("created_at") > as_of_s - F.lit(2 * 86400.0))
     out = base.select(

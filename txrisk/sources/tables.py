@@ -25,12 +25,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def read_with_position(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def read_with_position(spark: SparkSession, folder: str, name: str, keep_source: bool = False) -> DataFrame:
     """Read a table with `position`: the zero-based row index in stored file order.
 
     Uses the Parquet row index of each file plus the row counts of the files
     before it (ordered by path). Only one small per-file count aggregate is
-    computed; rows are never funnelled through one task.
+    computed; rows are never funnelled through one task. Positions shift when
+    files are added; `keep_source` adds `source_file` and `source_row`, which
+    name a row for good.
     """
     raw = spark.read.parquet(table_path(folder, name))
     schema = TABLE_SCHEMAS.get(name)
@@ -42,8 +44,7 @@ def read_with_position(spark: SparkSession, folder: str, name: str) -> DataFrame
         (F.sum("_n").over(Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"),
     ).fillna(0, subset=["_offset"])
     # One row per input file: bounded by the file count, so broadcasting it is safe.
-    return (
-        df.join(F.broadcast(offsets), "_file")
-        .withColumn("position", (F.col("_offset") + F.col("_row")).cast("long"))
-        .drop("_file", "_row", "_offset")
-    )
+    placed = df.join(F.broadcast(offsets), "_file").withColumn("position", (F.col("_offset") + F.col("_row")).cast("long")).drop("_offset")
+    if keep_source:
+        return placed.withColumnsRenamed({"_file": "source_file", "_row": "source_row"})
+    return placed.drop("_file", "_row")
