@@ -41,13 +41,14 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Put the documents in an order that keeps each source to its target weight."""
-    return mixing.mixed(docs).orderBy("mix_slot", "mix_place").select(docs.columns)
+    """Give each document its place in an order that keeps each source to its target weight."""
+    place = F.col("mix_slot") * mixing.BLOCK_SIZE + F.col("mix_place")
+    return mixing.mixed(docs).select(*docs.columns, place.alias("place"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pack the tokens of all documents into sequences of at most 1024."""
-    return packing.packed_documents(docs, tokenizer_path("byte_bpe_50k.json"))
+    """Pack the tokens of all documents into sequences of at most 1024, numbered in the order of the source mix."""
+    return packing.packed_documents(docs, tokenizer_path("byte_bpe_50k.json"), order="place")
 
 
 STAGES = [

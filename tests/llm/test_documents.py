@@ -9,6 +9,7 @@ from collections import Counter
 
 import pytest
 
+import corpus_pipeline
 from txrisk.llm import licenses, mixing, ngram_join, packing, quality_model, quality_rules, token_counts
 from txrisk.llm.jobs import tokenizer_path
 
@@ -129,6 +130,22 @@ def test_packing_keeps_every_token_once(docs, empty):
     assert packing.packed_documents(empty, path).count() == 0
 
 
+def test_packed_sequences_follow_the_source_mix(spark):
+    rng = random.Random(4)
+    rows = [(i, " ".join(rng.choices(["one", "two", "three"], k=rng.choice([20, 90, 300, 700, 1500]))), "small" if i % 5 == 0 else "large") for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mix = corpus_pipeline.mix_sources(spark, docs, "").localCheckpoint()
+    place, source = {r.doc_id: r.place for r in mix.collect()}, {r[0]: r[2] for r in rows}
+    found = corpus_pipeline.pack_sequences(spark, mix, "").collect()
+    last = max(r.sequence_id for r in found)
+    firsts = [place[r.doc_id] for r in sorted(found, key=lambda r: r.sequence_id) if r.offset == 0]
+    assert len(firsts) == last + 1 and firsts == sorted(firsts)
+    assert all(abs(r.sequence_id / last - place[r.doc_id] / max(place.values())) < 0.2 for r in found)
+    early = [r for r in found if r.sequence_id < last * 0.4]  # both sources still have documents
+    share = sum(r.length for r in early if source[r.doc_id] == "small") / sum(r.length for r in early)
+    assert abs(share - 1 / 3) < 0.05  # square roots of 600 and 2400
+
+
 def test_mix_stays_within_a_block_of_its_targets():
     weights = {0: 5.0, 1: 3.0, 2: 1.5, 3: 0.5}
     slots = mixing.shares(weights)

@@ -22,6 +22,8 @@ from txrisk.llm.ranks import ranked
 PERIOD = 1024
 #: Sources with a weight of their own, the largest first; all others share one.
 MOST_SOURCES = 63
+#: Documents in a block.
+BLOCK_SIZE = 16
 
 
 def shares(weights: dict[int, float]) -> dict[int, int]:
@@ -78,7 +80,7 @@ def timetable(blocks: dict[int, int], weights: dict[int, float]) -> list[dict]:
     return rows
 
 
-def mixed(docs: DataFrame, targets: dict[str, float] | None = None, block_size: int = 16) -> DataFrame:
+def mixed(docs: DataFrame, targets: dict[str, float] | None = None, block_size: int = BLOCK_SIZE) -> DataFrame:
     """`docs` (doc_id, source, any others) with mix_block, mix_slot and mix_place.
 
     Sorted by mix_slot and mix_place, each source keeps its target weight for as long as

@@ -5,6 +5,9 @@ that short table. For each sequence it takes the longest piece left and finds th
 fullest combination of other lengths that still fits, with a subset-sum over bits. The
 combination is then used as often as the stock allows. Spark numbers the pieces of each
 length and looks up their places in the plan.
+
+Documents can come with an order to be read in. Each combination is then spread over the
+whole plan, pieces of equal length are used in that order, and sequences are numbered by it.
 """
 
 from __future__ import annotations
@@ -23,6 +26,10 @@ from txrisk.session import ship_package
 
 #: How byte-level BPE vocabularies of this family split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Stretches of ordered documents that each combination of lengths is spread over.
+LAYERS = 16
+#: Places of ordered documents that one task numbers at a time.
+PLACES_PER_PART = 4096
 
 
 def byte_of_symbol() -> dict[str, int]:
@@ -42,35 +49,37 @@ def byte_level_encoding(tokenizer_json: str):
     return tiktoken.Encoding("packing", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
-def tokenized_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int, with_ids: bool = True) -> DataFrame:
+def tokenized_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int, with_ids: bool = True, order: str | None = None) -> DataFrame:
     """Documents (doc_id, text) as pieces of at most `capacity` tokens.
 
     Each document ends with `end_id`; a null text is that alone. Longer documents are cut
     so that all pieces but the first are full. Returns doc_id, piece, start, length,
-    ids_crc32, and ids (little-endian unsigned 32-bit numbers) unless turned off.
+    ids_crc32, the column that `order` names as place, and ids (little-endian unsigned
+    32-bit numbers) unless turned off.
     """
     ship_package(docs.sparkSession)
     with open(tokenizer_file, encoding="utf-8") as file:
         tokenizer = docs.sparkSession.sparkContext.broadcast(file.read())
-    names = ["doc_id", "piece", "start", "length", "ids_crc32", *["ids"] * with_ids]
+    names = ["doc_id", "piece", "start", "length", "ids_crc32", *["place"] * bool(order), *["ids"] * with_ids]
 
     def cut(batches):
         encoding = byte_level_encoding(tokenizer.value)
         for batch in batches:
             for at in range(0, len(batch), 256):
                 part, rows = batch.slice(at, 256), []
-                for doc_id, text in zip(part.column(0).to_pylist(), part.column(1), strict=True):
+                for doc_id, text, *place in zip(part.column(0).to_pylist(), part.column(1), *(x.to_pylist() for x in part.columns[2:]), strict=True):
                     ids = np.append(encoding.encode_to_numpy(text.as_py() or "", allowed_special="all"), end_id).astype("<u4")
                     first = (len(ids) - 1) % capacity + 1
                     for piece, end in enumerate(range(first, len(ids) + 1, capacity)):
                         start = max(0, end - capacity) if piece else 0
                         raw = ids[start:end].tobytes()
-                        rows.append((doc_id, piece, start, end - start, zlib.crc32(raw), raw)[: len(names)])
+                        rows.append((doc_id, piece, start, end - start, zlib.crc32(raw), *place, raw)[: len(names)])
                 yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows, strict=True), types, strict=False)], names)
 
-    types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
-    schema = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids binary" * with_ids
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(cut, schema)
+    types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), *[pa.int64()] * bool(order), pa.binary()]
+    schema = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", place long" * bool(order) + ", ids binary" * with_ids
+    places = [F.col(order).cast("long")] if order else []
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *places).mapInArrow(cut, schema)
 
 
 def fullest(stock: dict[int, int], capacity: int) -> dict[int, int]:
@@ -95,46 +104,69 @@ def fullest(stock: dict[int, int], capacity: int) -> dict[int, int]:
     return chosen
 
 
-def plan(stock: dict[int, int], capacity: int) -> np.ndarray:
-    """Rows (length, first rank, copies in a sequence, first sequence, offset), sorted by length and rank."""
-    stock, used, sequence, rows = {k: n for k, n in stock.items() if n}, dict.fromkeys(stock, 0), 0, []
+def plan(stock: dict[int, int], capacity: int, layers: int = 1) -> np.ndarray:
+    """Rows (length, first rank, copies in a sequence, first sequence, offset), sorted by length and rank.
+
+    The copies of each combination are spread evenly over `layers` stretches of sequences,
+    so that pieces of all lengths are used up at the same pace.
+    """
+    stock, combinations = {k: n for k, n in stock.items() if n}, []
+    used, sequence, rows = dict.fromkeys(stock, 0), 0, []
     while stock:
-        chosen, offset = fullest(stock, capacity), 0
+        chosen = fullest(stock, capacity)
         times = min(stock[k] // n for k, n in chosen.items())
+        combinations.append((chosen, times))
         for length, n in chosen.items():
-            rows.append((length, used[length], n, sequence, offset))
-            offset += n * length
-            used[length] += n * times
             stock[length] -= n * times
             if not stock[length]:
                 del stock[length]
-        sequence += times
+    for layer in range(layers):
+        for i, (chosen, times) in enumerate(combinations):
+            shift, offset = i * 7 % layers, 0  # deals out combinations that are used only a few times
+            copies = (times * (layer + 1) + shift) // layers - (times * layer + shift) // layers
+            if not copies:
+                continue
+            for length, n in chosen.items():
+                rows.append((length, used[length], n, sequence, offset))
+                offset += n * length
+                used[length] += n * copies
+            sequence += copies
     return np.array(sorted(rows), np.int64).reshape(-1, 5)
 
 
-def pack(pieces: DataFrame, capacity: int) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int, ordered: bool = False) -> DataFrame:
     """`pieces` (doc_id, piece, length from 1 to `capacity`, any others) with sequence_id and offset.
 
     Sequences are filled without gaps from offset 0. Every row gets its own place,
-    repeated rows too. An empty table stays empty.
+    repeated rows too. An empty table stays empty. If `ordered`, sequences follow the
+    column place of their longest piece, and the other pieces come from about the same stretch.
     """
     stock = {r.length: r.n for r in pieces.groupBy("length").agg(F.count("*").alias("n")).collect()}  # `capacity` rows at most
-    places = plan(stock, capacity)
-    keys, names = places[:, 0] << 44 | places[:, 1], pieces.columns
-    numbered = ranked(pieces, "length", [F.col("doc_id"), F.col("piece")], sum(stock.values()))
+    places = plan(stock, capacity, LAYERS if ordered else 1)
+    keys = places[:, 0] << 44 | places[:, 1]
+    order = [F.col("place" if ordered else "doc_id"), F.col("piece")]
+    part = F.floor(F.col("place") / PLACES_PER_PART) if ordered else None
 
     def place(batches):
         for batch in batches:
             length, rank = batch.column("length").to_numpy(), batch.column("rank").to_numpy()
             row = places[np.searchsorted(keys, length << 44 | rank, "right") - 1] if len(batch) else places[:0]
             nth = rank - row[:, 1]
+            names = [c for c in batch.schema.names if c != "rank"]
             columns = [batch.column(c) for c in names]
             yield pa.RecordBatch.from_arrays([*columns, pa.array(row[:, 3] + nth // np.maximum(row[:, 2], 1)), pa.array(row[:, 4] + nth % np.maximum(row[:, 2], 1) * length)], [*names, "sequence_id", "offset"])
 
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
-    return numbered.mapInArrow(place, f"{fields}, sequence_id long, offset long")
+    def placed(rows: DataFrame) -> DataFrame:
+        fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)
+        return ranked(rows, "length", order, sum(stock.values()), part).mapInArrow(place, f"{fields}, sequence_id long, offset long")
+
+    if not ordered:
+        return placed(pieces)
+    longest = placed(pieces.select("length", "place", "piece")).where("offset = 0").withColumn("_all", F.lit(0))
+    numbers = ranked(longest, "_all", order, 0, part).select("sequence_id", "rank")
+    return placed(pieces).join(numbers, "sequence_id").withColumn("sequence_id", F.col("rank")).select(*pieces.columns, "sequence_id", "offset")
 
 
-def packed_documents(docs: DataFrame, tokenizer_file: str, end_id: int = 2, capacity: int = 1024, with_ids: bool = True) -> DataFrame:
-    """All documents (doc_id, text) as packed pieces; see `tokenized_pieces` and `pack`."""
-    return pack(stored(tokenized_pieces(docs, tokenizer_file, end_id, capacity, with_ids), "pieces"), capacity)
+def packed_documents(docs: DataFrame, tokenizer_file: str, end_id: int = 2, capacity: int = 1024, with_ids: bool = True, order: str | None = None) -> DataFrame:
+    """All documents (doc_id, text) as packed pieces, read in the order of the column `order` if given; see `tokenized_pieces` and `pack`."""
+    return pack(stored(tokenized_pieces(docs, tokenizer_file, end_id, capacity, with_ids, order), "pieces"), capacity, bool(order))

@@ -9,14 +9,17 @@ from pyspark.sql import functions as F
 ROWS_PER_SALT = 100_000
 
 
-def ranked(rows: DataFrame, group: str, order: list[Column], n_rows: int) -> DataFrame:
+def ranked(rows: DataFrame, group: str, order: list[Column], n_rows: int, part: Column | None = None) -> DataFrame:
     """`rows` with rank: 0, 1, 2 ... within each value of `group`, null being a value too.
 
     Each group is split by a hash of the ordering columns. Rows are numbered inside each
     part, and the sizes of the parts before it are added. Rows that are equal in all
     ordering columns get different ranks in no set order.
+
+    Ranks follow `order` within a part only. If they are to follow it throughout, `part`
+    gives the parts: a number that never falls along that order. `n_rows` then has no effect.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*order), F.lit(1 + n_rows // ROWS_PER_SALT)))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*order), F.lit(1 + n_rows // ROWS_PER_SALT)) if part is None else part)
     counted = salted.groupBy(F.col(group).alias("_group"), F.col("_salt").alias("_part")).agg(F.count("*").alias("_n"))
     before = F.sum("_n").over(Window.partitionBy("_group").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
     offsets = counted.select("_group", "_part", F.coalesce(before, F.lit(0)).alias("_before"))
