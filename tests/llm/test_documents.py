@@ -6,6 +6,7 @@ import random
 import re
 import zlib
 from collections import Counter
+from itertools import islice
 
 import pytest
 
@@ -146,13 +147,22 @@ def test_packed_sequences_follow_the_source_mix(spark):
     assert abs(share - 1 / 3) < 0.05  # square roots of 600 and 2400
 
 
-def test_mix_stays_within_a_block_of_its_targets():
-    weights = {0: 5.0, 1: 3.0, 2: 1.5, 3: 0.5}
-    slots = mixing.shares(weights)
-    done = dict.fromkeys(weights, 0)
-    for now, source in enumerate(mixing.interleave(slots), 1):
+@pytest.mark.parametrize("weights", [[5.0, 3.0, 1.5, 0.5], [19.0, *[2.0] * 19], [0.99, *[0.001] * 10], [1 / 3, *[i**0.5 / 700 for i in range(1, 150)]]])
+def test_mix_stays_within_a_block_of_its_targets(weights):
+    done, total = [0] * len(weights), sum(weights)
+    for now, source in enumerate(islice(mixing.interleave([10**6] * len(weights), weights), 20_000), 1):
         done[source] += 1
-        assert all(abs(done[k] - now * slots[k] / mixing.PERIOD) < 1 for k in weights)
+        assert all(abs(n - now * w / total) < 1 for n, w in zip(done, weights, strict=True))
+
+
+def test_mix_scales_weights_up_when_a_source_runs_out():
+    done = [0, 0, 0]
+    for now, source in enumerate(mixing.interleave([50, 3000, 2000], [1.0, 2.0, 1.0]), 1):
+        done[source] += 1
+        due = [now / 4, now / 2, now / 4] if now <= 200 else [50, 100 + (now - 200) * 2 / 3, 50 + (now - 200) / 3]
+        if now <= 4550:  # then the second source runs out
+            assert all(abs(n - x) < 1 + 1e-9 for n, x in zip(done, due, strict=True))
+    assert done == [50, 3000, 2000]
 
 
 def test_mix_gives_every_row_its_own_place(docs, empty):

@@ -3,81 +3,77 @@
 Each source is cut into blocks of equal size. Its k-th block may not come before slot
 (k - 1) / weight and must come by slot k / weight. Of the blocks that may come, the one
 due first takes the next slot, so that no source is ever a whole block off its target.
-That order repeats after PERIOD slots and depends on the weights only, so the driver
-works out one period and Spark places all documents by it with plain column functions.
-When a source runs out, the weights of the others are scaled up and a new period begins.
+When a source has had its due, the weights of the others are scaled up: slots are counted
+on a clock that runs faster the less weight is left, and weights stay as they are.
+
+The driver only needs the number of blocks of each source to work out their slots, one
+step for each block. Spark places all documents by them with plain column functions.
 """
 
 from __future__ import annotations
 
 import heapq
-import json
+from collections.abc import Iterator
+from itertools import accumulate
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txrisk.llm.ranks import ranked
+from txrisk.session import work_path
 
-#: Slots after which the order of sources repeats.
-PERIOD = 1024
+#: Blocks of a source in one row of the timetable.
+RUN = 64
+#: Slots that the driver holds at a time.
+SLOTS_HELD = 1 << 20
 #: Sources with a weight of their own, the largest first; all others share one.
 MOST_SOURCES = 63
 #: Documents in a block.
 BLOCK_SIZE = 16
 
 
-def shares(weights: dict[int, float]) -> dict[int, int]:
-    """Slots of each source in a period, at least one, by largest remainder."""
-    total = sum(weights.values())
-    exact = {k: 1 + w / total * (PERIOD - len(weights)) for k, w in weights.items()}
-    slots = {k: int(x) for k, x in exact.items()}
-    for k in sorted(exact, key=lambda k: (slots[k] - exact[k], k))[: PERIOD - sum(slots.values())]:
-        slots[k] += 1
-    return slots
-
-
-def interleave(slots: dict[int, int]) -> list[int]:
-    """The source of each slot of a period, earliest deadline first among the blocks released by then."""
-    period, order, ready = sum(slots.values()), [], []
-    waiting = [(0, -(-period // n), k, 1) for k, n in slots.items()]
-    heapq.heapify(waiting)
-    for now in range(period):
-        while waiting and waiting[0][0] <= now:
-            _, due, k, nth = heapq.heappop(waiting)
-            heapq.heappush(ready, (due, k, nth))
+def interleave(blocks: list[int], weights: list[float]) -> Iterator[int]:
+    """The source of each slot, earliest deadline first among the blocks released by then."""
+    ends = sorted((n / weights[k], k) for k, n in enumerate(blocks) if n)
+    left = [*accumulate(weights[k] for _, k in reversed(ends))][::-1]  # weight of the sources that end then or later
+    waiting, ready = [(0.0, k, 1) for _, k in sorted(ends, key=lambda x: x[1])], []
+    ended, since, start = 0, 0.0, 0.0
+    for slot in range(1, sum(blocks) + 1):
+        while ended < len(ends) - 1 and (until := start + (ends[ended][0] - since) * left[ended]) <= slot:
+            since, start, ended = ends[ended][0], until, ended + 1
+        clock = since + (slot - start) / left[ended]
+        while waiting and (waiting[0][0] < clock or not ready):
+            _, k, nth = heapq.heappop(waiting)
+            heapq.heappush(ready, (nth / weights[k], k, nth))
         _, k, nth = heapq.heappop(ready)
-        order.append(k)
-        if nth < slots[k]:
-            heapq.heappush(waiting, (nth * period // slots[k], -(-(nth + 1) * period // slots[k]), k, nth + 1))
-    return order
-
-
-def timetable(blocks: dict[int, int], weights: dict[int, float]) -> list[dict]:
-    """For each source and stretch of equal weights: its blocks from `first` until `until`, and the slots of each period that they take."""
-    left, used, slot, rows = {k: n for k, n in blocks.items() if n}, dict.fromkeys(blocks, 0), 0, []
-    while left:
-        slots = shares({k: weights[k] for k in left})
-        order = interleave(slots)
-        times = min(left[k] // slots[k] for k in left)
-        if not times:  # a last period, in which some source runs out
-            taken, short = dict.fromkeys(left, 0), []
-            for k in order:
-                if taken[k] < left[k]:
-                    taken[k] += 1
-                    short.append(k)
-            times, order = 1, short
-        places: dict[int, list[int]] = {}
-        for i, k in enumerate(order):
-            places.setdefault(k, []).append(i)
-        for k, at in places.items():
-            n = len(at) * times
-            rows.append({"source": k, "first": used[k], "until": used[k] + n, "slot": slot, "period": len(order), "places": at})
-            used[k] += n
-            left[k] -= n
-            if not left[k]:
-                del left[k]
-        slot += times * len(order)
-    return rows
+        yield k
+        if nth < blocks[k]:
+            heapq.heappush(waiting, (nth / weights[k], k, nth + 1))
+
+
+def timetable(spark: SparkSession, blocks: list[int], weights: list[float]) -> DataFrame:
+    """Stored rows (_of, _run, _slots): a source, the number of a run of RUN of its blocks, and their slots."""
+    path = work_path(spark, "llm", "timetable", fresh=True)
+    runs, slots, rows = [0] * len(blocks), [[] for _ in blocks], []
+    schema = pa.schema({"_of": pa.int64(), "_run": pa.int64(), "_slots": pa.list_(pa.int64())})
+
+    def write() -> None:
+        columns = zip(*rows, strict=True) if rows else ([], [], [])
+        part = pa.table([pa.array(x, t) for x, t in zip(columns, schema.types, strict=True)], schema=schema)
+        spark.createDataFrame(part).write.mode("append").parquet(path)
+
+    for slot, k in enumerate(interleave(blocks, weights)):
+        slots[k].append(slot)
+        if len(slots[k]) == RUN:
+            rows.append((k, runs[k], slots[k]))
+            runs[k], slots[k] = runs[k] + 1, []
+            if len(rows) * RUN == SLOTS_HELD:
+                write()
+                rows = []
+    rows += [(k, runs[k], x) for k, x in enumerate(slots) if x]
+    write()
+    return spark.read.schema("_of long, _run long, _slots array<long>").parquet(path)
 
 
 def mixed(docs: DataFrame, targets: dict[str, float] | None = None, block_size: int = BLOCK_SIZE) -> DataFrame:
@@ -97,17 +93,13 @@ def mixed(docs: DataFrame, targets: dict[str, float] | None = None, block_size:
     number = F.coalesce(F.array_position(F.array(*[F.lit(r.source) for r in named]).cast("array<string>"), F.col("source").cast("string")), F.lit(0)).cast("long")
     numbered = docs.withColumn("_source", number)
     rest = docs.count() - sum(r.n for r in named)
-    counts = {0: rest} | {i + 1: r.n for i, r in enumerate(named)}
-    weights = {0: max(rest, 1) ** 0.5} | {i + 1: targets[r.source] if targets else r.n**0.5 for i, r in enumerate(named)}
+    counts = [rest, *(r.n for r in named)]
+    weights = [max(rest, 1) ** 0.5, *(targets[r.source] if targets else r.n**0.5 for r in named)]
     if targets:
         weights[0] = min(w for w in targets.values() if w > 0)
-    rows = timetable({k: -(-n // block_size) for k, n in counts.items()}, weights)
-    schema = "array<struct<source: long, first: long, until: long, slot: long, period: long, places: array<long>>>"
-    table = docs.sparkSession.range(1).select(F.inline(F.from_json(F.lit(json.dumps(rows)), schema))).withColumnsRenamed({"source": "_of", "first": "_first", "until": "_until", "slot": "_slot", "period": "_period", "places": "_places"})
+    table = timetable(docs.sparkSession, [-(-n // block_size) for n in counts], weights)
     order = [F.xxhash64("doc_id"), F.col("doc_id")]
-    placed = ranked(numbered, "_source", order, sum(counts.values())).withColumn("mix_block", F.floor(F.col("rank") / block_size))
-    # The timetable holds 64 sources and 128 stretches at most, whatever the table size.
-    placed = placed.join(F.broadcast(table), (F.col("_source") == F.col("_of")) & (F.col("mix_block") >= F.col("_first")) & (F.col("mix_block") < F.col("_until")))
-    nth, each = F.col("mix_block") - F.col("_first"), F.size("_places")
-    slot = F.col("_slot") + F.floor(nth / each) * F.col("_period") + F.get("_places", (nth % each).cast("int"))
+    placed = ranked(numbered, "_source", order, sum(counts)).withColumn("mix_block", F.floor(F.col("rank") / block_size))
+    placed = placed.join(table, (F.col("_source") == F.col("_of")) & (F.floor(F.col("mix_block") / RUN) == F.col("_run")))
+    slot = F.get("_slots", (F.col("mix_block") % RUN).cast("int"))
     return placed.select(*docs.columns, "mix_block", slot.alias("mix_slot"), (F.col("rank") % block_size).alias("mix_place"))
