@@ -172,6 +172,18 @@ def test_mix_gives_every_row_its_own_place(docs, empty):
     assert mixing.mixed(empty).count() == 0
 
 
+def test_mix_keeps_all_of_many_sources_to_their_targets(spark):
+    targets = {f"s{i}": 1.0 + i % 4 for i in range(90)}
+    rows = [(i, f"s{i % 100}" if i % 100 < 99 else None) for i in range(10_000)]
+    found = mixing.mixed(spark.createDataFrame(rows, "doc_id long, source string"), targets, block_size=1).orderBy("mix_slot").collect()
+    assert [r.mix_slot for r in found] == list(range(10_000))
+    done, total = Counter(), sum(targets.values()) + 1  # the ten others share the smallest target
+    for now, row in enumerate(found[:5000], 1):
+        done[row.source] += 1
+        assert now % 50 or all(abs(done[k] - now * w / total) < 1 for k, w in targets.items())
+        assert now % 50 or all(abs(done[k] - now * 0.1 / total) < 1 for k in (None, "s95"))
+
+
 def test_license_places_and_notices(spark, empty):
     texts = [
         "Released UNDER the (MIT) License, under the MIT license", "x " * 500 + "Apache License, Version 2.0", "CC-BY NC cc by nc", "This work is licensed under the GNU General Public License, version 3.",

@@ -27,8 +27,6 @@ from txrisk.session import work_path
 RUN = 64
 #: Slots that the driver holds at a time.
 SLOTS_HELD = 1 << 20
-#: Sources with a weight of their own, the largest first; all others share one.
-MOST_SOURCES = 63
 #: Documents in a block.
 BLOCK_SIZE = 16
 
@@ -52,11 +50,21 @@ def interleave(blocks: list[int], weights: list[float]) -> Iterator[int]:
             heapq.heappush(waiting, (nth / weights[k], k, nth + 1))
 
 
-def timetable(spark: SparkSession, blocks: list[int], weights: list[float]) -> DataFrame:
+def source_weights(sizes: dict[str | None, int], targets: dict[str, float] | None) -> dict[str | None, float]:
+    """The weight of each source; see `mixed`."""
+    lifted = {k: n**0.5 for k, n in sizes.items()}
+    if not targets:
+        return lifted
+    wanted = {k: w for k, w in targets.items() if w > 0}
+    others = sum(x for k, x in lifted.items() if k not in wanted)
+    return {k: wanted[k] if k in wanted else min(wanted.values(), default=1.0) * x / others for k, x in lifted.items()}
+
+
+def timetable(spark: SparkSession, names: list[str | None], blocks: list[int], weights: list[float]) -> DataFrame:
     """Stored rows (_of, _run, _slots): a source, the number of a run of RUN of its blocks, and their slots."""
     path = work_path(spark, "llm", "timetable", fresh=True)
     runs, slots, rows = [0] * len(blocks), [[] for _ in blocks], []
-    schema = pa.schema({"_of": pa.int64(), "_run": pa.int64(), "_slots": pa.list_(pa.int64())})
+    schema = pa.schema({"_of": pa.string(), "_run": pa.int64(), "_slots": pa.list_(pa.int64())})
 
     def write() -> None:
         columns = zip(*rows, strict=True) if rows else ([], [], [])
@@ -66,14 +74,14 @@ def timetable(spark: SparkSession, blocks: list[int], weights: list[float]) -> D
     for slot, k in enumerate(interleave(blocks, weights)):
         slots[k].append(slot)
         if len(slots[k]) == RUN:
-            rows.append((k, runs[k], slots[k]))
+            rows.append((names[k], runs[k], slots[k]))
             runs[k], slots[k] = runs[k] + 1, []
             if len(rows) * RUN == SLOTS_HELD:
                 write()
                 rows = []
-    rows += [(k, runs[k], x) for k, x in enumerate(slots) if x]
+    rows += [(names[k], runs[k], x) for k, x in enumerate(slots) if x]
     write()
-    return spark.read.schema("_of long, _run long, _slots array<long>").parquet(path)
+    return spark.read.schema("_of string, _run long, _slots array<long>").parquet(path)
 
 
 def mixed(docs: DataFrame, targets: dict[str, float] | None = None, block_size: int = BLOCK_SIZE) -> DataFrame:
@@ -81,25 +89,17 @@ def mixed(docs: DataFrame, targets: dict[str, float] | None = None, block_size:
 
     Sorted by mix_slot and mix_place, each source keeps its target weight for as long as
     it has documents. Without `targets` a source weighs the square root of its size,
-    which lifts small sources. Sources without a positive target, a null source, and
-    those beyond the MOST_SOURCES largest share one weight. Every row is kept, repeated
+    which lifts small sources; a null source is one too. With them, the sources without
+    a positive target share the smallest one in the same way. Every row is kept, repeated
     ones too. Columns named mix_block, mix_slot or mix_place are replaced.
     """
     docs = docs.drop("mix_block", "mix_slot", "mix_place", "_source")
-    sizes = docs.where("source is not null").groupBy("source").agg(F.count("*").alias("n"))
-    if targets:
-        sizes = sizes.where(F.col("source").isin([k for k, w in targets.items() if w > 0]))
-    named = sizes.orderBy(F.desc("n"), "source").limit(MOST_SOURCES).collect()
-    number = F.coalesce(F.array_position(F.array(*[F.lit(r.source) for r in named]).cast("array<string>"), F.col("source").cast("string")), F.lit(0)).cast("long")
-    numbered = docs.withColumn("_source", number)
-    rest = docs.count() - sum(r.n for r in named)
-    counts = [rest, *(r.n for r in named)]
-    weights = [max(rest, 1) ** 0.5, *(targets[r.source] if targets else r.n**0.5 for r in named)]
-    if targets:
-        weights[0] = min(w for w in targets.values() if w > 0)
-    table = timetable(docs.sparkSession, [-(-n // block_size) for n in counts], weights)
+    numbered = docs.withColumn("_source", F.col("source").cast("string"))
+    sizes = {r[0]: r[1] for r in numbered.groupBy("_source").agg(F.count("*")).orderBy("_source").collect()}
+    weights = source_weights(sizes, targets)
+    table = timetable(docs.sparkSession, [*sizes], [-(-n // block_size) for n in sizes.values()], [weights[k] for k in sizes])
     order = [F.xxhash64("doc_id"), F.col("doc_id")]
-    placed = ranked(numbered, "_source", order, sum(counts)).withColumn("mix_block", F.floor(F.col("rank") / block_size))
-    placed = placed.join(table, (F.col("_source") == F.col("_of")) & (F.floor(F.col("mix_block") / RUN) == F.col("_run")))
+    placed = ranked(numbered, "_source", order, sum(sizes.values())).withColumn("mix_block", F.floor(F.col("rank") / block_size))
+    placed = placed.join(table, F.col("_source").eqNullSafe(F.col("_of")) & (F.floor(F.col("mix_block") / RUN) == F.col("_run")))
     slot = F.get("_slots", (F.col("mix_block") % RUN).cast("int"))
     return placed.select(*docs.columns, "mix_block", slot.alias("mix_slot"), (F.col("rank") % block_size).alias("mix_place"))
