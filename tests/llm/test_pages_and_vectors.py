@@ -32,6 +32,14 @@ def test_main_text_is_the_article(pages):
     assert html_text.extract_text(pages.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("around", ["article", "main"])
+def test_main_text_keeps_short_parts_of_the_article(around):
+    weights = {"": 0.8, "p": -0.1, "h1": -0.1, "div": -8.2, "section": -8.2, "nav": -8.2}
+    body = "many words of a long text " * 10
+    page = f"<body><div>Other things</div><{around}><h1>A title</h1><div><p>{body}</div><section>Short end</section><section><div>Last</div></section></{around}><div>More</div></body>"
+    assert html_text.main_text(page, weights) == f"A title\n{body.strip()}\nShort end\nLast"
+
+
 def test_archives_give_back_what_was_written(spark, pages):
     index = warc.write_archives(pages, warc.archive_folder(spark))
     found = {r.page_id: r for r in warc.read_archives(index).collect()}

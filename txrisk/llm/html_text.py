@@ -1,8 +1,8 @@
 """Main text of web pages: the contiguous region with the highest sum of word and tag scores.
 
 Words score positive and tags negative, with weights learned from labelled pages. One
-scan finds the best region. It grows to the element that holds it, so that short
-paragraphs at its ends stay. Elements that never belong to the text, such as menus,
+scan finds the best region. It grows to the element that holds it, and on to the whole
+article around that, so that headlines and short parts at its ends stay. Elements that never belong to the text, such as menus,
 adverts, forms and comments, are left out wherever they stand.
 """
 
@@ -32,16 +32,18 @@ NOISE_NAMES = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo
 NAMES = re.compile(r"(?:\bclass|\bid|\brole)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 #: Elements whose whole content belongs together.
 HOLDERS = frozenset("article main section div td body".split())
+#: Those that hold a whole text with its headline.
+WHOLE = frozenset(["article", "main"])
 #: Labelled pages that weights are learned from.
 LABELLED_PAGES = 500
 
 
 class Piece:
-    """A run of text or a tag of a page, with the element that holds it."""
+    """A run of text or a tag of a page, with the elements that hold it, numbered and from the outermost on."""
 
     __slots__ = ("holder", "noise", "tag", "text")
 
-    def __init__(self, text: str | None, tag: str | None, holder: tuple[int, ...], noise: bool):
+    def __init__(self, text: str | None, tag: str | None, holder: tuple[tuple[int, str], ...], noise: bool):
         self.text, self.tag, self.holder, self.noise = text, tag, holder, noise
 
 
@@ -49,7 +51,7 @@ def pieces(page: str) -> list[Piece]:
     """Texts and tags of a page in order. An end tag closes what was opened since its start tag; others are ignored."""
     found: list[Piece] = []
     open_tags: list[tuple[str, bool]] = []
-    holders: list[int] = []
+    holders: list[tuple[int, str]] = []
     at = opened = 0
 
     def add(text: str | None, tag: str | None) -> None:
@@ -79,7 +81,7 @@ def pieces(page: str) -> list[Piece]:
             open_tags.append((tag, noise or bool(open_tags) and open_tags[-1][1]))
             if tag in HOLDERS:
                 opened += 1
-                holders.append(opened)
+                holders.append((opened, tag))
         add(None, tag)
     if at < len(page):
         add(page[at:], None)
@@ -130,6 +132,7 @@ def main_text(page: str | None, weights: dict[str, float]) -> str:
     shared = 0
     while all(len(h) > shared and h[shared] == inner[0][shared] for h in inner):
         shared += 1
+    shared = next((i for i, (_, tag) in enumerate(inner[0][:shared], 1) if tag in WHOLE), shared)
     if shared:
         holder = inner[0][:shared]
         parts = [p for p in parts if p.holder[:shared] == holder]
