@@ -40,6 +40,15 @@ def test_main_text_keeps_short_parts_of_the_article(around):
     assert html_text.main_text(page, weights) == f"A title\n{body.strip()}\nShort end\nLast"
 
 
+def test_main_text_without_labelled_pages(spark):
+    text = "Many words of a long text. " * 10
+    page = f"<html><body><div>Log in</div><div><h1>A title</h1><p>{text}</p><p>The end</p></div><div>All rights reserved</div></body></html>"
+    pages = spark.createDataFrame([(1, page), (2, "<html></html>"), (3, "<div> </div>")], "page_id long, html string")
+    found = {r.page_id: r.text for r in html_text.extract_text(pages).collect()}
+    assert found == {1: f"A title\n{text.strip()}\nThe end", 2: "", 3: ""}
+    assert html_text.main_text("<html></html>", {"": 1.0, "html": 1.0}) == ""
+
+
 def test_archives_give_back_what_was_written(spark, pages):
     index = warc.write_archives(pages, warc.archive_folder(spark))
     found = {r.page_id: r for r in warc.read_archives(index).collect()}

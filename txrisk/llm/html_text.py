@@ -1,9 +1,10 @@
 """Main text of web pages: the contiguous region with the highest sum of word and tag scores.
 
-Words score positive and tags negative, with weights learned from labelled pages. One
-scan finds the best region. It grows to the element that holds it, and on to the whole
-article around that, so that headlines and short parts at its ends stay. Elements that never belong to the text, such as menus,
-adverts, forms and comments, are left out wherever they stand.
+Words score positive and tags negative, with weights learned from labelled pages, or fixed
+ones where there are none. One scan finds the best region. It grows to the element that
+holds it, and on to the whole article around that, so that headlines and short parts at
+its ends stay. Elements that never belong to the text, such as menus, adverts, forms and
+comments, are left out wherever they stand.
 """
 
 from __future__ import annotations
@@ -34,6 +35,13 @@ NAMES = re.compile(r"(?:\bclass|\bid|\brole)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^
 HOLDERS = frozenset("article main section div td body".split())
 #: Those that hold a whole text with its headline.
 WHOLE = frozenset(["article", "main"])
+#: Scores for tables without labelled pages: of a word (the empty tag), and of tags that are common in text, in lists of links, and around texts.
+FIXED_WEIGHTS = (
+    {"": 0.8}
+    | dict.fromkeys([*sorted(INLINE), *"html body article main p h1 h2 h3 h4 h5 h6 blockquote pre figure figcaption hr".split()], -0.1)
+    | dict.fromkeys(["a", "ul", "ol", "li"], -2.0)
+    | dict.fromkeys("div section table tr td".split(), -8.0)
+)
 #: Labelled pages that weights are learned from.
 LABELLED_PAGES = 500
 
@@ -92,7 +100,10 @@ def learn_weights(pages: list[tuple[str, str]]) -> dict[str, float]:
     """Scores from pages and their main texts: how much likelier a word or tag is inside than outside.
 
     The empty tag stands for a word. Words score 0.1 at least, and tags -0.1 at most.
+    Without pages the scores are FIXED_WEIGHTS.
     """
+    if not pages:
+        return FIXED_WEIGHTS
     inside, outside = Counter(), Counter()
     for page, text in pages:
         known = set(text.split())
@@ -124,11 +135,13 @@ def best_region(scores: list[float]) -> tuple[int, int]:
 def main_text(page: str | None, weights: dict[str, float]) -> str:
     """Blocks of the main text, joined by line ends."""
     parts = [p for p in pieces(page or "") if not p.noise]
-    word, other = weights.get("", 1.0), min(weights.values(), default=-1.0)
+    word, other = weights.get("", 1.0), min((x for tag, x in weights.items() if tag), default=-1.0)
     first, last = best_region([word * len(p.text.split()) if p.tag is None else weights.get(p.tag, other) for p in parts])
     if first == last:
         return ""
     inner = [p.holder for p in parts[first:last] if p.text and p.text.strip()]
+    if not inner:
+        return ""
     shared = 0
     while all(len(h) > shared and h[shared] == inner[0][shared] for h in inner):
         shared += 1
@@ -158,7 +171,7 @@ def labelled_pages(pages: DataFrame, size: int = LABELLED_PAGES) -> list[tuple[s
 def extract_text(pages: DataFrame, weights: dict[str, float] | None = None) -> DataFrame:
     """`pages` (page_id, html, any others) with text, the main text, and n_chars, its length.
 
-    Without `weights` they are learned from `labelled_pages`. A null or empty page, or one
+    Without `weights` they are learned from `labelled_pages`, if there are any. A null or empty page, or one
     without words, has an empty text. Repeated rows are kept; columns named text or
     n_chars are replaced.
     """
