@@ -28,16 +28,17 @@ def pass_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of similar ones, that with the smallest doc_id.
+    """Keep one document of each group of similar ones, that with the smallest doc_id if any has one.
 
-    Of rows that repeat this doc_id, one is kept. Documents without doc_id are dropped if
-    their group has others with one, and are all kept otherwise.
+    Rows are told apart by doc_id and text together, so that different documents may share
+    a doc_id or have none. Of rows that are equal in both, one is kept.
     """
-    groups = ngram_join.similar_documents(docs)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    unnamed = docs.where("doc_id is null")
-    named = docs.join(kept, "doc_id", "left_semi")
-    return named.dropDuplicates(["doc_id"]).select(docs.columns).unionByName(unnamed)
+    keyed = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    groups = ngram_join.similar_documents(keyed.select(F.col("_row").alias("doc_id"), "text"))
+    members = groups.select(F.col("doc_id").alias("_row"), "component_id").distinct().join(keyed.select("_row", "doc_id").distinct(), "_row")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))
+    kept = members.groupBy("component_id").agg(first.alias("first")).select("first._row")
+    return keyed.join(kept, "_row", "left_semi").dropDuplicates(["_row"]).select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -131,6 +131,15 @@ def test_packing_keeps_every_token_once(docs, empty):
     assert packing.packed_documents(empty, path).count() == 0
 
 
+def test_near_copies_leave_one_document_of_each_group(spark):
+    rng = random.Random(8)
+    a, b, c, d = (" ".join(rng.choices([f"w{i}" for i in range(500)], k=80)) for _ in range(4))
+    rows = [(7, a), (3, a + " more"), (None, a), (None, b), (None, b + " more"), (None, b), (5, c), (5, d), (5, d), (9, d + " more")]
+    kept = corpus_pipeline.drop_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    found = Counter((r.doc_id, r.text.removesuffix(" more")) for r in kept)
+    assert found == Counter([(3, a), (None, b), (5, c), (5, d)])
+
+
 def test_packed_sequences_follow_the_source_mix(spark):
     rng = random.Random(4)
     rows = [(i, " ".join(rng.choices(["one", "two", "three"], k=rng.choice([20, 90, 300, 700, 1500]))), "small" if i % 5 == 0 else "large") for i in range(3000)]
