@@ -139,7 +139,8 @@ def pack(pieces: DataFrame, capacity: int, ordered: bool = False) -> DataFrame:
 
     Sequences are filled without gaps from offset 0. Every row gets its own place,
     repeated rows too. An empty table stays empty. If `ordered`, sequences follow the
-    column place of their longest piece, and the other pieces come from about the same stretch.
+    column place of their longest piece, and the other pieces come from about the same stretch;
+    each document needs a place of its own.
     """
     stock = {r.length: r.n for r in pieces.groupBy("length").agg(F.count("*").alias("n")).collect()}  # `capacity` rows at most
     places = plan(stock, capacity, LAYERS if ordered else 1)
@@ -162,9 +163,11 @@ def pack(pieces: DataFrame, capacity: int, ordered: bool = False) -> DataFrame:
 
     if not ordered:
         return placed(pieces)
-    longest = placed(pieces.select("length", "place", "piece")).where("offset = 0").withColumn("_all", F.lit(0))
+    short = placed(pieces.select("length", "place", "piece"))  # token ids are shuffled only once, at the end
+    longest = short.where("offset = 0").withColumn("_all", F.lit(0))
     numbers = ranked(longest, "_all", order, 0, part).select("sequence_id", "rank")
-    return placed(pieces).join(numbers, "sequence_id").withColumn("sequence_id", F.col("rank")).select(*pieces.columns, "sequence_id", "offset")
+    found = short.join(numbers, "sequence_id").select("place", "piece", F.col("rank").alias("sequence_id"), "offset")
+    return pieces.join(found, ["place", "piece"]).select(*pieces.columns, "sequence_id", "offset")
 
 
 def packed_documents(docs: DataFrame, tokenizer_file: str, end_id: int = 2, capacity: int = 1024, with_ids: bool = True, order: str | None = None) -> DataFrame:
