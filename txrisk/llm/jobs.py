@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txrisk.llm import html_text, licenses, mixing, neighbors, ngram_join, packing, quality_model, quality_rules, token_counts, warc
+from txrisk.llm import alignment, balanced_packing, html_text, lexical_search, licenses, mixing, neighbors, ngram_join, packing, quality_model, quality_rules, token_counts, warc
 from txrisk.sources.tables import table_path
 
 
@@ -73,3 +73,18 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     network = quality_model.fit_quality(docs, table(spark, folder, "labels"))
     scored = quality_model.score_quality(docs.withColumn("held_out", quality_model.held_out(F.col("doc_id"))), network)
     return scored.select("doc_id", "held_out", "score", "predicted")
+
+
+def even_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's tokens in full sequences of 2048."""
+    return balanced_packing.pack_evenly(table(spark, folder, "documents"), tokenizer_path("word_bpe_49k.json"), with_ids=False)
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by their words."""
+    return lexical_search.search(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of every document by two tokenizers overlap."""
+    return alignment.align_tokens(table(spark, folder, "documents"), tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model"))

@@ -12,7 +12,6 @@ whole plan, pieces of equal length are used in that order, and sequences are num
 
 from __future__ import annotations
 
-import json
 import zlib
 
 import numpy as np
@@ -22,33 +21,15 @@ from pyspark.sql import functions as F
 
 from txrisk.llm.components import stored
 from txrisk.llm.ranks import ranked
+from txrisk.llm.tokens import ByteLevelEncoder
 from txrisk.session import ship_package
 
-#: How byte-level BPE vocabularies of this family split a text before merging.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Stretches of ordered documents that each combination of lengths is spread over.
 LAYERS = 16
 #: Places of ordered documents that one task numbers at a time.
 PLACES_PER_PART = 4096
 
 
-def byte_of_symbol() -> dict[str, int]:
-    """Byte-level vocabularies write printable bytes as themselves and the others as the characters from U+0100 on."""
-    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = [b for b in range(256) if b not in printable]
-    return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
-
-
-def byte_level_encoding(tokenizer_json: str):
-    """A tiktoken encoding with the vocabulary and special tokens of a byte-level BPE tokenizer file, whose ids follow its merges."""
-    import tiktoken
-
-    spec, symbols = json.loads(tokenizer_json), byte_of_symbol()
-    special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-    ranks = {bytes(symbols[c] for c in word): i for word, i in spec["model"]["vocab"].items() if word not in special}
-    return tiktoken.Encoding("packing", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
-
-
 def tokenized_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int, with_ids: bool = True, order: str | None = None) -> DataFrame:
     """Documents (doc_id, text) as pieces of at most `capacity` tokens.
 
@@ -63,12 +44,12 @@ def tokenized_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity
     names = ["doc_id", "piece", "start", "length", "ids_crc32", *["place"] * bool(order), *["ids"] * with_ids]
 
     def cut(batches):
-        encoding = byte_level_encoding(tokenizer.value)
+        encoder = ByteLevelEncoder(tokenizer.value)
         for batch in batches:
             for at in range(0, len(batch), 256):
                 part, rows = batch.slice(at, 256), []
                 for doc_id, text, *place in zip(part.column(0).to_pylist(), part.column(1), *(x.to_pylist() for x in part.columns[2:]), strict=True):
-                    ids = np.append(encoding.encode_to_numpy(text.as_py() or "", allowed_special="all"), end_id).astype("<u4")
+                    ids = np.append(encoder.encode(text.as_py() or ""), end_id).astype("<u4")
                     first = (len(ids) - 1) % capacity + 1
                     for piece, end in enumerate(range(first, len(ids) + 1, capacity)):
                         start = max(0, end - capacity) if piece else 0

@@ -15,32 +15,21 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txrisk.llm.tokens import WORD_END, byte_of_symbol, load
 from txrisk.session import ship_package
 
-WORD_END = "</w>"
 #: Words whose counts a worker keeps; it starts anew beyond.
 MOST_KEPT = 1_000_000
 #: What Python takes for white space but Unicode doesn't.
 _SEPARATORS = "\x1c\x1d\x1e\x1f"
 
 
-def load(tokenizer_json: str):
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_str(tokenizer_json)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
-
-
 def whole_tokens(tokenizer_json: str) -> frozenset[str]:
     """The words, as the tokenizer writes them before merging, that become exactly one token.
 
     Each vocabulary string with an end mark is turned back into text, split and encoded.
     It counts only if it stays one word and gives its own id.
     """
-    from txrisk.llm.packing import byte_of_symbol
-
     tokenizer, symbols = load(tokenizer_json), byte_of_symbol()
     texts = {}
     for token, i in json.loads(tokenizer_json)["model"]["vocab"].items():
