@@ -73,7 +73,7 @@ def test_scorers(spark, bundle_path):
 
 def test_stream_decisions_equal_batch(spark, bundle_path):
     batch = model_jobs.decide_card_transactions(spark, FOLDER, bundle=bundle_path).drop("contributions")
-    stream = stream_jobs.stream_card_decisions(spark, FOLDER, bundle=bundle_path, batch_size=700)
+    stream = stream_jobs.stream_card_decisions(spark, FOLDER, bundle=bundle_path)
     key = lambda df: sorted(map(repr, df.select("transaction_id", "fraud_score", "action", "reason_codes", "narrative", "credit_limit_recommended").collect()))
     assert key(batch) == key(stream)
     d = batch.collect()

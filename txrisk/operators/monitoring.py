@@ -121,6 +121,33 @@ def latency_quantiles(events: DataFrame, length: int = 300, slide: int = 60) ->
     )
 
 
+def service_metrics(events: DataFrame, length: int = 300, slide: int = 60) -> DataFrame:
+    """Request rate, error share, latency quantiles and share of positive predictions for each sliding window and endpoint.
+
+    `events` may be a stream. Latencies are those of rows with status 200; quantiles are
+    null without such rows, and the positive share without predictions.
+    """
+    ok, bounds = F.col("status") == 200, range(len(LATENCY_BOUNDS))
+    windows = events.groupBy(F.window("ts", f"{length} seconds", f"{slide} seconds").alias("_window"), "endpoint").agg(
+        F.count(F.lit(1)).alias("request_count"),
+        F.count_if(F.col("status").between(500, 599)).alias("_errors"),
+        F.count_if(ok).alias("_ok"),
+        *[F.count_if(ok & (F.col("duration_seconds") <= LATENCY_BOUNDS[i])).alias(f"_c{i}") for i in bounds],
+        F.count("prediction").alias("_predictions"),
+        F.count_if(F.col("prediction") == 1).alias("_positive"),
+    )
+    cum = [F.col(f"_c{i}") for i in bounds]
+    return windows.select(
+        F.col("_window.start").alias("window_start"),
+        "endpoint",
+        "request_count",
+        (F.col("request_count") / F.lit(float(length))).alias("requests_per_second"),
+        (F.col("_errors") / F.col("request_count")).alias("error_share"),
+        *[F.when(F.col("_ok") > 0, histogram_quantile(q, F.col("_ok"), cum)).alias(f"p{int(round(q * 100))}") for q in QUANTILES],
+        F.when(F.col("_predictions") > 0, F.col("_positive") / F.col("_predictions")).alias("positive_share"),
+    )
+
+
 def latency_quantiles_approx(events: DataFrame, length: int = 300, slide: int = 60) -> DataFrame:
     """KLL quantile sketches per pane, merged per window; exact counts."""
     ok = events.filter(F.col("status") == 200)

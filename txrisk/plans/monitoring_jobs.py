@@ -91,6 +91,25 @@ u AS (SELECT instance, run - 1 AS run, min(ts) AS down_end FROM r WHERE up GROUP
 SELECT f.instance, f.down_start, f.fired_at, u.down_end FROM f LEFT JOIN u USING (instance, run)
 """
 
+SERVICE_METRICS_SQL = f"""
+WITH w AS ({_WINDOWS}),
+e AS (SELECT ws, r.* FROM w JOIN request_events r ON epoch(r.ts) >= ws AND epoch(r.ts) < ws + 300),
+b AS (SELECT unnest([0, 0.005, 0.01, 0.025, 0.05, 0.1, 0.25, 0.5, 1, 2.5, 5]::DOUBLE[]) AS low,
+      unnest([0.005, 0.01, 0.025, 0.05, 0.1, 0.25, 0.5, 1, 2.5, 5, 10]::DOUBLE[]) AS high),
+h AS (SELECT ws, endpoint, low, high, count(*) AS n, count(*) FILTER (WHERE duration_seconds <= high) AS c,
+      count(*) FILTER (WHERE low > 0 AND duration_seconds <= low) AS before
+      FROM e, b WHERE status = 200 GROUP BY ALL),
+q AS (SELECT ws, endpoint, q, coalesce(min_by(low + (high - low) * (q * n - before) / (c - before), high) FILTER (WHERE c >= q * n), 10) AS v
+      FROM h, (SELECT unnest([0.5, 0.95, 0.99]::DOUBLE[]) AS q) GROUP BY ALL),
+p AS (SELECT ws, endpoint, max(v) FILTER (WHERE q = 0.5) AS p50, max(v) FILTER (WHERE q = 0.95) AS p95, max(v) FILTER (WHERE q = 0.99) AS p99
+      FROM q GROUP BY ALL),
+m AS (SELECT ws, endpoint, count(*) AS request_count, count(*) / 300.0 AS requests_per_second,
+      count(*) FILTER (WHERE status BETWEEN 500 AND 599) / count(*) AS error_share,
+      count(*) FILTER (WHERE prediction = 1) / nullif(count(prediction), 0) AS positive_share FROM e GROUP BY ALL)
+SELECT to_timestamp(ws) AS window_start, endpoint, request_count, requests_per_second, error_share, p50, p95, p99, positive_share
+FROM m LEFT JOIN p USING (ws, endpoint)
+"""
+
 ORACLE_SQL = {
     "request_rate": REQUEST_RATE_SQL,
     "error_rate": ERROR_RATE_SQL,

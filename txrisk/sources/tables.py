@@ -25,6 +25,20 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def stream_table(spark: SparkSession, folder: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
+    """`read_table` as a stream that takes the table's own files as they come, oldest first.
+
+    `files_per_trigger` bounds a micro-batch; the files of one are read in parallel.
+    """
+    path = table_path(folder, name)
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    schema = TABLE_SCHEMAS.get(name)
+    df = reader.parquet(f"{path[:-1]}[{path[-1]}]")  # streams take a single file only by a pattern
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]) if schema else df
+
+
 def read_with_position(spark: SparkSession, folder: str, name: str, keep_source: bool = False) -> DataFrame:
     """Read a table with `position`: the zero-based row index in stored file order.
 

@@ -17,27 +17,17 @@ from txrisk.operators import sampling
 from txrisk.operators.ranking import range_bucket, running_totals
 
 
-def stage_batches(df: DataFrame, path: str, batch_size: int, position: str = "position", in_order: bool = False) -> None:
+def stage_batches(df: DataFrame, path: str, batch_size: int, position: str = "position") -> None:
     """Write rows as one folder per batch (batch_no = position // batch_size), once for each path.
 
     A source that is staged in full is left as it is, so that a stream started again on
-    its work folder meets the files that its checkpoint knows. The file source reads
-    files by modification time. Parallel tasks finish in any order; `in_order` therefore
-    releases the batches one after another, for streams whose watermark would drop
-    rows of a batch that comes too late.
+    its work folder meets the files that its checkpoint knows.
     """
     spark = df.sparkSession
     if exists(spark, f"{path}_complete"):
         return
     staged = df.withColumn("batch_no", F.floor(F.col(position) / F.lit(batch_size)).cast("long"))
-    parts = f"{path}_unreleased" if in_order else path
-    staged.repartition("batch_no").write.mode("overwrite").partitionBy("batch_no").parquet(parts)
-    if in_order:
-        batches = spark.read.parquet(parts)
-        last = batches.agg(F.max("batch_no")).first()[0]
-        for number in range(0 if last is None else last + 1):
-            batch = batches.filter(F.col("batch_no") == number).drop("batch_no")
-            batch.coalesce(1).write.mode("overwrite").parquet(f"{path}/batch_no={number}")
+    staged.repartition("batch_no").write.mode("overwrite").partitionBy("batch_no").parquet(path)
     write_text(spark, f"{path}_complete", "complete")
 
 

@@ -1,9 +1,8 @@
 """Live decision counts: a stateful streaming aggregate per (day, action, score bucket).
 
 Sums are exact decimals, so the totals are independent of batch boundaries.
-The aggregate runs in complete mode and each micro-batch overwrites the
-counts table; the state is one row per day, action and bucket, which grows
-with calendar days, not with decisions.
+Each micro-batch gives the counts that it changed; the state is one row per day, action
+and bucket, which grows with calendar days, not with decisions.
 """
 
 from __future__ import annotations

@@ -1,12 +1,9 @@
-"""Burst flags on a stream with per-user state (applyInPandasWithState).
+"""Burst flags on a stream, with each user's transaction times as state.
 
-Per user the state keeps the last count-1 released event times and the rows
-not yet released. A row is released once the watermark (largest event time
-seen minus the lateness allowance) passes it, in event-time order, so rows
-that arrive late but within the allowance still take their event-time
-place. Rows later than the allowance are released at once (their flags are
-best effort). An end-of-input marker row, far past the last event, lets a
-finite replay release everything.
+A row's flag depends on the user's rows just before it in event time. New rows, however
+late, can therefore change their own flags and those of the next few rows. These are
+worked out again from the stored times, so the flag table always equals the batch result
+over all rows so far.
 """
 
 from __future__ import annotations
@@ -16,58 +13,62 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
-OUTPUT_SCHEMA = "transaction_id string, user_id string, velocity boolean, burst_span_seconds double"
-STATE_SCHEMA = "hist_us array<bigint>, buf_us array<bigint>, buf_id array<string>"
+FLAGS = "transaction_id string, user_id string, velocity boolean, burst_span_seconds double"
+#: Microseconds of a user's rows that are stored together.
+PART = 86_400_000_000
 
 
-def _release(user, hist, rows, count, span_us):
-    out = []
-    for ts, tid in rows:
-        span = None
-        vel = False
-        if len(hist) >= count - 1:
-            span = (ts - hist[-(count - 1)]) / 1e6
-            vel = (ts - hist[-(count - 1)]) < span_us
-        out.append((tid, user, vel, span))
-        hist.append(ts)
-        hist = hist[-(count - 1):]
-    return hist, out
+class UserBursts(StatefulProcessor):
+    """Keeps the times and ids of one user's transactions, by day, and gives the flags that new ones change."""
 
+    def __init__(self, count: int, span_seconds: float):
+        self.before, self.span_us = count - 1, span_seconds * 1e6
 
-def velocity_state_fn(count: int = 5, span_seconds: float = 300.0):
-    span_us = span_seconds * 1e6
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.days = handle.getValueState("days", "days array<long>")
+        self.rows = handle.getMapState("rows", "day long", "times array<long>, ids array<string>")
 
-    def fn(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        user = key[0]
-        if state.exists:
-            hist, buf_us, buf_id = state.get
-            hist, buf = list(hist or []), list(zip(buf_us or [], buf_id or []))
-        else:
-            hist, buf = [], []
-        wm_us = state.getCurrentWatermarkMs() * 1000
-        for pdf in pdfs:
-            for ts, tid in zip(pdf["_us"].tolist(), pdf["transaction_id"].tolist()):
-                buf.append((int(ts), tid))
-        buf.sort()
-        ready = [r for r in buf if r[0] <= wm_us]
-        waiting = [r for r in buf if r[0] > wm_us]
-        # Rows behind the last released time cannot take their place any more: release them as they are.
-        hist, out = _release(user, hist, ready, count, span_us)
-        state.update((hist, [r[0] for r in waiting], [r[1] for r in waiting]))
-        if waiting:
-            state.setTimeoutTimestamp(max(waiting[0][0] // 1000, state.getCurrentWatermarkMs() + 1))
-        if out:
-            yield pd.DataFrame(out, columns=["transaction_id", "user_id", "velocity", "burst_span_seconds"])
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        stored = [int(d) for d in self.days.get()[0]] if self.days.exists() else []
+        known, loaded = set(stored), {}
 
-    return fn
+        def on(day: int) -> list[tuple[int, str]]:
+            if day not in loaded:
+                loaded[day] = [(int(t), i) for t, i in zip(*self.rows.getValue((day,)), strict=True)] if day in known else []
+            return loaded[day]
 
+        given = {(int(t), i) for part in rows for t, i in zip(part["us"].tolist(), part["transaction_id"].tolist(), strict=True)}
+        new = given - {row for day in {t // PART for t, _ in given} for row in on(day)}
+        if not new:
+            return
+        touched = {t // PART for t, _ in new}
+        for day in touched:
+            loaded[day] = sorted({*on(day), *(r for r in new if r[0] // PART == day)})
+            self.rows.updateValue((day,), ([t for t, _ in loaded[day]], [i for _, i in loaded[day]]))
+        days = sorted(known | touched)
+        if len(days) > len(stored):
+            self.days.update((days,))
+        first, last = days.index(min(touched)), days.index(max(touched))
+        near, rest = [r for d in days[first : last + 1] for r in on(d)], self.before
+        while first and rest > 0:  # the rows before the new ones, and those after them
+            first -= 1
+            near, rest = on(days[first]) + near, rest - len(on(days[first]))
+        rest = self.before
+        while last < len(days) - 1 and rest > 0:
+            last += 1
+            near, rest = near + on(days[last]), rest - len(on(days[last]))
+        flags, since_new = [], self.before + 1
+        for i, row in enumerate(near):
+            since_new = 0 if row in new else since_new + 1
+            if since_new <= self.before:
+                span = row[0] - near[i - self.before][0] if i >= self.before else None
+                flags.append((row[1], key[0], span is not None and span < self.span_us, None if span is None else span / 1e6))
+        yield pd.DataFrame(flags, columns=["transaction_id", "user_id", "velocity", "burst_span_seconds"]).astype({"transaction_id": object, "user_id": object})
 
-def stream_velocity(events: DataFrame, lateness: str = "6 hours", count: int = 5, span_seconds: float = 300.0) -> DataFrame:
-    """Streaming velocity flags; `events` has transaction_id, user_id, timestamp (marker rows have no user)."""
-    deduped = events.withWatermark("timestamp", lateness).dropDuplicatesWithinWatermark(["transaction_id"])
-    keyed = deduped.filter(F.col("user_id").isNotNull()).withColumn("_us", F.unix_micros("timestamp"))
-    return keyed.groupBy("user_id").applyInPandasWithState(
-        velocity_state_fn(count, span_seconds), OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
-    )
+
+def velocity_changes(events: DataFrame, count: int = 5, span_seconds: float = 300.0) -> DataFrame:
+    """Changed flags of a stream with transaction_id, user_id and timestamp. Repeated rows count once."""
+    keyed = events.where("user_id is not null and timestamp is not null").select("user_id", "transaction_id", F.unix_micros("timestamp").alias("us"))
+    return keyed.groupBy("user_id").transformWithStateInPandas(UserBursts(count, span_seconds), FLAGS, "update", "none")
