@@ -17,7 +17,7 @@ FOLDERS = [sf_dir("sf0.01"), odd_dir()]
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_log_jobs_match_reference_sql(spark, name, folder):
     got = getattr(log_jobs, name)(spark, folder).collect()
-    want = duck(log_jobs.ORACLE_SQL[name], folder, ["decision_log", "resolutions"])
+    want = duck(log_jobs.ORACLE_SQL[name], folder, ["decision_log", "resolutions", "card_txns", "accounts"])
     rows_equal(got, want, places=9)
 
 

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from tests.conftest import sf_dir
 from txrisk.models import boosting, bundle as bundle_io
 from txrisk.operators import cards
-from txrisk.plans import model_jobs, stream_jobs
+from txrisk.plans import cycle_jobs, log_jobs, model_jobs, stream_jobs
+from txrisk.sources.decision_store import DecisionStore
 from txrisk.sources.tables import read_table, read_with_position
 
 FOLDER = sf_dir("sf0.01")
@@ -112,6 +113,15 @@ def test_catalog_and_early_stopping_rows(spark, bundle_path):
     assert np.all([r.gain_importance == 0 for r in imp if r.split_count == 0])
 
 
+def made_up_decisions(rows):
+    """Every row declined, without models."""
+    return rows.withColumns({
+        "fraud_score": F.lit(0.9), "action": F.lit("decline"), "risk_tier": F.lit("high"), "reason_codes": F.array(F.lit("high_fraud_score")),
+        "model_scores": F.create_map(F.lit("gbt_primary"), F.lit(0.9)), "credit_limit_current": F.lit(1000.0), "credit_limit_recommended": F.lit(500.0),
+        "is_actual_fraud": F.lit(None).cast("boolean"),
+    })
+
+
 def test_log_takes_each_source_row_once_when_a_file_is_added_in_front(spark, tmp_path):
     table = tmp_path / "card_txns.parquet"
     txns = read_table(spark, FOLDER, "card_txns").limit(30).toPandas()
@@ -120,16 +130,83 @@ def test_log_takes_each_source_row_once_when_a_file_is_added_in_front(spark, tmp
     log = str(tmp_path / "log")
 
     def decide_all():
-        rows = read_with_position(spark, str(tmp_path), "card_txns", keep_source=True)
-        made_up = {c: F.lit(None).cast("string") for c in model_jobs.DECISION_COLUMNS if c != "transaction_id"}
-        rows = rows.withColumns(made_up).withColumn("created_at", cards.decision_time())
-        model_jobs.append_new(model_jobs.log_rows(rows, "source_file", "source_row"), log)
-        return spark.read.parquet(log).toPandas()
+        rows = read_with_position(spark, str(tmp_path), "card_txns", keep_source=True).withColumn("created_at", F.coalesce("time", F.lit(0.0)) + 1.7e9)
+        store = DecisionStore(spark, log)
+        store.append(made_up_decisions(store.not_logged(rows)))
+        return store.decisions().toPandas()
 
     first = decide_all()
     assert len(first) == 20 and len(decide_all()) == 20
     txns[20:].to_parquet(table / "a.parquet", coerce_timestamps="us")
     both = decide_all()
     assert len(both) == 30 and both["id"].is_unique and both["created_at"].notna().all()
-    assert set(first["id"]) == set(both[both["source_file"].str.endswith("b.parquet")]["id"])
+    assert set(first["id"]) <= set(both["id"])
     assert sorted(both["transaction_id"].map(str)) == sorted(txns["transaction_id"].map(str))
+    funnel = log_jobs.approval_funnel(spark, log).collect()
+    assert [(r.action, r.transaction_count) for r in funnel] == [("decline", 30)]
+
+
+def test_daily_cycle_reports_from_its_own_log(spark, bundle_path, tmp_path):
+    table = tmp_path / "card_txns.parquet"
+    table.mkdir()
+    txns = read_table(spark, FOLDER, "card_txns").toPandas()
+    half = len(txns) // 2
+    txns[:half].to_parquet(table / "b.parquet", coerce_timestamps="us")
+    read_table(spark, FOLDER, "accounts").write.parquet(str(tmp_path / "accounts.parquet"))
+    log = str(tmp_path / "log")
+
+    def run(as_of):
+        return {r.decision_date: r for r in cycle_jobs.daily_decision_cycle(spark, str(tmp_path), as_of, bundle_path, log).collect()}
+
+    run("2024-01-20 00:00:00")
+    txns[half:].to_parquet(table / "a.parquet", coerce_timestamps="us")
+    found = run("2024-02-01 00:00:00")
+    assert found == run("2024-02-01 00:00:00")
+    rows = cards.valid_rows(read_table(spark, FOLDER, "card_txns")).where("class is not null and timestamp is not null and timestamp < '2024-02-01'")
+    want = {r.day: r for r in rows.groupBy(F.to_date("timestamp").alias("day")).agg(F.count("*").alias("n"), F.sum(F.col("amount").cast("decimal(38,18)")).alias("money"), F.count_if(F.col("class") == 1).alias("fraud")).collect()}
+    assert set(found) == set(want)
+    for day, r in found.items():
+        assert r.decision_count == want[day].n == r.approve_count + r.review_count + r.decline_count
+        assert abs(r.total_amount - float(want[day].money)) < 0.0051
+        assert r.pending_count == 0 or str(day) >= "2024-01-30"
+        assert r.pending_count or r.confirmed_fraud_count == want[day].fraud
+        assert r.fraud_stopped_count <= r.confirmed_fraud_count
+
+
+def test_added_member_joins_the_blend_by_name(spark, bundle_path):
+    found = model_jobs.score_with_added_model(spark, FOLDER, bundle=bundle_path).collect()
+    for r in found[:500]:
+        assert set(r.model_scores) == {"gbt_primary", "gbt_secondary", "isolation_forest", "logistic"} and all(0 <= x <= 1 for x in r.model_scores.values())
+        assert abs(r.fraud_score - sum(model_jobs.ADDED_WEIGHTS[k] * x for k, x in r.model_scores.items())) < 1e-12
+        assert r.prediction == int(r.fraud_score > 0.5)
+    before = model_jobs.predict_fraud_probability(spark, FOLDER, bundle=bundle_path).collect()
+    assert sorted((str(r.transaction_id), r.probability) for r in before) == sorted((str(r.transaction_id), r.model_scores["gbt_primary"]) for r in found)
+    without = model_jobs.score_with_added_model(spark, FOLDER, {"logistic": 0.0}, bundle_path).first()
+    assert abs(without.fraud_score - (without.model_scores["gbt_primary"] + without.model_scores["gbt_secondary"]) / 2) < 1e-12
+    with pytest.raises(ValueError):
+        model_jobs.score_with_added_model(spark, FOLDER, bundle=bundle_path, added=("unknown",))
+    quality = model_jobs.logistic_baseline(spark, FOLDER, bundle_path).first()
+    assert quality.roc_auc >= 0.8 and quality.test_rows > 0
+
+
+def test_every_training_run_is_listed(spark, bundle_path):
+    (run,) = model_jobs.training_run_history(spark, FOLDER, bundle_path).collect()
+    rows = cards.valid_rows(read_table(spark, FOLDER, "card_txns")).where("class is not null")
+    assert run.num_samples == rows.count() and abs(run.fraud_rate - rows.agg(F.avg("class")).first()[0]) < 1e-12
+    assert set(run.test_auc) == {"gbt_primary", "gbt_secondary", "isolation_forest", "ensemble"} and len(run.feature_columns) == 30
+    assert run.parameters["seed"] == "42" and run.parameters["gbt_primary.max_trees"] == "12" and run.duration_seconds > 0
+
+
+def test_merchant_models_take_values_they_have_not_seen(spark, tmp_path):
+    small = dict(max_trees=6, first_budget=6, patience=3)
+    primary, secondary = (boosting.GBTParams(max_depth=d, feature_fraction=0.9, **small) for d in (4, 6))
+    path = str(tmp_path / "merchant")
+    found = model_jobs.train_bundle(spark, FOLDER, "merchant", path, primary, secondary, forest_trees=20).collect()
+    assert {r.model for r in found} == {"gbt_primary", "gbt_secondary", "isolation_forest", "ensemble"}
+    assert all(r.roc_auc > 0.6 for r in found if r.model != "isolation_forest")
+    bund = bundle_io.load(spark, path)
+    assert set(bund.state.category_sizes) == {"merchant", "card_type", "location_country", "device_type"}
+    rows = read_table(spark, FOLDER, "merchant_txns").limit(50)
+    new = rows.withColumn("merchant", F.lit("made-up merchant")).withColumn("location_country", F.lit(None).cast("string"))
+    scored = model_jobs.model_scores(bund, rows.unionByName(new)).select("gbt_primary_prob", "anomaly").collect()
+    assert len(scored) == 100 and all(0 <= r.gbt_primary_prob <= 1 and 0 < r.anomaly < 1 for r in scored)

@@ -2,6 +2,7 @@
 
 Layout under a bundle folder (any shared file system Spark can write):
   feature_state/           one-line text: the frozen feature statistics as JSON
+  category_codes/          dictionary of category codes, for merchant models
   <model>/model/           MLlib model (classifiers) or node table (forest)
   <model>/metadata/        one-line JSON: type, feature count, metrics, settings
 Everything is written and read with Spark, so the bundle works on any
@@ -11,8 +12,9 @@ storage the cluster can reach.
 from __future__ import annotations
 
 import json
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
+from pyspark.ml import Model, PipelineModel
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -48,6 +50,8 @@ class Bundle:
     classifiers: dict[str, LoadedClassifier] = field(default_factory=dict)
     forest: Forest | None = None
     forest_meta: dict = field(default_factory=dict)
+    #: Further classifiers by name; see `save_added`.
+    added: dict[str, PipelineModel] = field(default_factory=dict)
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
@@ -63,12 +67,23 @@ def save_classifier(spark: SparkSession, path: str, name: str, model: GBTClassif
     write_text(spark, f"{path}/{name}/metadata", json.dumps({"model": name, "model_type": "classifier", **meta}))
 
 
+def save_added(spark: SparkSession, path: str, name: str, model: Model, meta: dict) -> None:
+    """Save any MLlib classifier of `features` beside the members of a bundle, which stay as they are."""
+    if name in MEMBERS:
+        raise ValueError(f"{name!r} is a member of every bundle")
+    PipelineModel([model]).write().overwrite().save(f"{path}/{name}/model")
+    write_text(spark, f"{path}/{name}/metadata", json.dumps({"model": name, "model_type": "classifier", **meta}))
+
+
 def save_forest(spark: SparkSession, path: str, forest: Forest, meta: dict) -> None:
     spark.createDataFrame(forest.to_rows(), NODE_SCHEMA).coalesce(1).write.mode("overwrite").parquet(f"{path}/{ANOMALY}/model")
     write_text(spark, f"{path}/{ANOMALY}/metadata", json.dumps({"model": ANOMALY, "model_type": "anomaly", **meta}))
 
 
 def save_state(spark: SparkSession, path: str, state: FeatureState) -> None:
+    if state.category_codes:
+        spark.read.parquet(state.category_codes).write.mode("overwrite").parquet(f"{path}/category_codes")
+        state = replace(state, category_codes=f"{path}/category_codes")
     write_text(spark, f"{path}/feature_state", state.to_json())
 
 
@@ -87,7 +102,7 @@ def load_state(spark: SparkSession, path: str) -> FeatureState:
 
 
 def load(spark: SparkSession, path: str, members: tuple[str, ...] = MEMBERS) -> Bundle:
-    """The feature state and those of `members` that the bundle holds."""
+    """The feature state and those of `members` that the bundle holds, added ones too."""
     b = Bundle(path, load_state(spark, path))
     for name in CLASSIFIERS:
         if name not in members or not exists(spark, f"{path}/{name}/metadata"):
@@ -101,6 +116,9 @@ def load(spark: SparkSession, path: str, members: tuple[str, ...] = MEMBERS) ->
         rows = spark.read.parquet(f"{path}/{ANOMALY}/model").collect()  # bounded: trees x 511 nodes
         b.forest = Forest.from_rows([tuple(r) for r in rows], meta["sample_size"], meta["offset"])
         b.forest_meta = meta
+    for name in members:
+        if name not in MEMBERS and exists(spark, f"{path}/{name}/metadata"):
+            b.added[name] = PipelineModel.load(f"{path}/{name}/model")
     return b
 
 

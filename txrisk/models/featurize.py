@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from txrisk.functions.numeric import usable
 from txrisk.operators import features as feat
 from txrisk.operators.ranking import _bucket_tree
+from txrisk.session import work_path
 
 QUANTILE_POINTS = 256
 
@@ -57,7 +58,9 @@ class FeatureState:
     amount_std: float | None = None
     means: list[float] = field(default_factory=list)
     stds: list[float] = field(default_factory=list)
-    category_labels: dict[str, list[str]] = field(default_factory=dict)
+    #: Where the dictionary of category codes is stored, and how many values it has for each column.
+    category_codes: str | None = None
+    category_sizes: dict[str, int] = field(default_factory=dict)
 
     def to_json(self) -> str:
         return json.dumps(asdict(self))
@@ -79,13 +82,8 @@ def _raw_features(df: DataFrame, kind: str, st: FeatureState | None) -> DataFram
         base = feat.card_row_features(df)
     else:
         base = feat.merchant_row_features(df)
-        if st is not None and st.category_labels:
-            for c in feat.MERCHANT_CATEGORICALS:
-                labels = st.category_labels[c]
-                lookup = F.create_map(*[x for i, v in enumerate(labels) for x in (F.lit(v), F.lit(i))])
-                base = base.withColumn(
-                    f"{c}_encoded", F.coalesce(F.try_element_at(lookup, feat.category_text(c)), F.lit(len(labels)))
-                )
+        if st is not None and st.category_codes:
+            base = feat.apply_category_codes(base, df.sparkSession.read.parquet(st.category_codes), unseen=st.category_sizes)
     return base
 
 
@@ -104,8 +102,10 @@ def fit_state(train: DataFrame, kind: str = "card") -> FeatureState:
     m = amounts.agg(F.avg("a").alias("m"), F.stddev_samp("a").alias("s")).first()
     st.amount_mean, st.amount_std = m["m"], m["s"]
     if kind != "card":
-        codes = feat.fit_category_codes(train)
-        st.category_labels = {c: list(stage.labels) for c, stage in zip(feat.MERCHANT_CATEGORICALS, codes.stages)}
+        st.category_codes = work_path(train.sparkSession, "category_codes", fresh=True)
+        feat.fit_category_codes(train).write.parquet(st.category_codes)
+        sizes = train.sparkSession.read.parquet(st.category_codes).groupBy("column_name").count().collect()  # a row for each column
+        st.category_sizes = {r.column_name: r["count"] for r in sizes}
     filled = _filled(train, st)
     n = len(names)
     stats = filled.agg(*[F.avg(f"_f{i}").alias(f"m{i}") for i in range(n)], *[F.stddev_pop(f"_f{i}").alias(f"s{i}") for i in range(n)]).first()

@@ -249,30 +249,30 @@ def category_text(c: str) -> Column:
     return F.coalesce(F.col(c), F.lit("None"))
 
 
-def fit_category_codes(df: DataFrame, cols: list[str] = MERCHANT_CATEGORICALS):
-    """Fit alphabetical zero-based codes per column (unseen values get one extra code)."""
-    from pyspark.ml import Pipeline
-    from pyspark.ml.feature import StringIndexer
-
-    prepared = df.select(*[category_text(c).alias(f"_{c}_text") for c in cols])
-    stages = [
-        StringIndexer(inputCol=f"_{c}_text", outputCol=f"{c}_encoded", stringOrderType="alphabetAsc", handleInvalid="keep")
-        for c in cols
-    ]
-    return Pipeline(stages=stages).fit(prepared)
-
-
-def apply_category_codes(model, df: DataFrame, cols: list[str] = MERCHANT_CATEGORICALS) -> DataFrame:
-    prepared = df.select("*", *[category_text(c).alias(f"_{c}_text") for c in cols])
-    out = model.transform(prepared)
+def fit_category_codes(df: DataFrame, cols: list[str] = MERCHANT_CATEGORICALS) -> DataFrame:
+    """The dictionary (column_name, value, code): each column's values by code point, numbered from 0.
+
+    Values are numbered in ranges of their first bytes, so none reach the driver.
+    """
+    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), category_text(c).alias("value")) for c in cols])
+    values = df.select(F.explode(pairs).alias("_kv")).select("_kv.*").distinct()
+    start = F.hex(F.substring(F.encode("value", "UTF-8"), 1, 6))
+    keyed = values.withColumn("_key", F.conv(F.rpad(start, 12, "0"), 16, 10).cast("double"))
+    numbered = running_totals(keyed, range_bucket(keyed, "_key"), [F.col("value")], {"code": F.lit(1).cast("long")}, partition_cols=["column_name"])
+    return numbered.select("column_name", "value", (F.col("code") - 1).cast("int").alias("code"))
+
+
+def apply_category_codes(df: DataFrame, codes: DataFrame, cols: list[str] = MERCHANT_CATEGORICALS, unseen: dict[str, int] | None = None) -> DataFrame:
+    """`df` with `<column>_encoded` for each column. Values that the dictionary lacks get the column's code in `unseen`, or null."""
     for c in cols:
-        out = out.withColumn(f"{c}_encoded", F.col(f"{c}_encoded").cast("int")).drop(f"_{c}_text")
-    return out
+        own = codes.where(F.col("column_name") == c).select(F.col("value").alias("_value"), F.col("code").alias("_code"))
+        code = F.col("_code") if unseen is None else F.coalesce("_code", F.lit(unseen.get(c, 0)))
+        df = df.join(own, category_text(c) == F.col("_value"), "left").withColumn(f"{c}_encoded", code).drop("_value", "_code")
+    return df
 
 
 def label_encode(df: DataFrame) -> DataFrame:
-    model = fit_category_codes(df)
-    return apply_category_codes(model, df).select("transaction_id", *[f"{c}_encoded" for c in MERCHANT_CATEGORICALS])
+    return apply_category_codes(df, fit_category_codes(df)).select("transaction_id", *[f"{c}_encoded" for c in MERCHANT_CATEGORICALS])
 
 
 def unseen_categories(df: DataFrame, cutoff_ts: Column, cols: list[str] = MERCHANT_CATEGORICALS) -> DataFrame:
@@ -294,13 +294,12 @@ def fraud_type_counts(df: DataFrame) -> DataFrame:
     return per.withColumn("share", F.col("fraud_count") / F.sum("fraud_count").over(Window.partitionBy()))
 
 
-def merchant_feature_columns(df: DataFrame, codes_model=None) -> DataFrame:
+def merchant_feature_columns(df: DataFrame) -> DataFrame:
     """All 27 merchant features as columns; rows without an amount stay, with null amount features."""
     feats = merchant_row_features(df)
     feats = amount_percentile(feats, keep_unusable=True)
     feats = amount_zscore(feats, keep_unusable=True)
-    model = codes_model or fit_category_codes(df)
-    return apply_category_codes(model, feats)
+    return apply_category_codes(feats, fit_category_codes(df))
 
 
 def merchant_feature_matrix(df: DataFrame) -> DataFrame:

@@ -13,7 +13,8 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from txrisk.functions.numeric import exact_sum, money_round, round_half_up, score_bucket
+from txrisk.functions.numeric import MONEY, exact_sum, money_round, round_half_up, score_bucket
+from txrisk.operators import decision_log as dl
 
 FUNNEL_ORDER = {"approve": 1, "step_up_review": 2, "decline": 3}
 THRESHOLDS = [0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]
@@ -184,6 +185,45 @@ def score_drift(spark: SparkSession, log: DataFrame, as_of: float, days: float =
     return agg.select(*cols)
 
 
+def member_drift(spark: SparkSession, log: DataFrame, members: list[str], as_of: float) -> DataFrame:
+    """`score_drift` of each member's scores in the log's JSON objects, one row per member.
+
+    Scores that are absent, no numbers or outside 0 to 1 don't count.
+    """
+    scores = F.from_json("model_scores", ", ".join(f"`{m}` double" for m in members))
+    found = None
+    for member in members:
+        value = log.select("created_at", scores[member].alias("fraud_score")).where("fraud_score between 0 and 1")
+        drift = score_drift(spark, value, as_of)
+        row = drift.select(F.lit(member).alias("member"), F.coalesce("psi", F.lit(0.0)).alias("psi"), "interpretation", "baseline_count", "recent_count")
+        found = row if found is None else found.unionByName(row)
+    return found
+
+
+def account_risk_rollup(log: DataFrame, resolutions: DataFrame, cards: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Decisions, declines, open reviews and confirmed fraud money per account, with its credit limit.
+
+    A decision belongs to the one account that its transaction names; decisions without
+    one share a row with a null account. Decisions are summed per transaction before the
+    account is looked up, so that a transaction logged often is no burden.
+    """
+    named = cards.where("transaction_id is not null and account_id is not null").groupBy("transaction_id")
+    owner = named.agg(F.min("account_id").alias("account_id"), F.max("account_id").alias("_other")).where("account_id = _other").drop("_other")
+    resolved = resolutions.where(dl.accepted_verdict()).select(F.col("case_id").alias("id"), F.lit(True).alias("_resolved")).distinct()
+    labelled = dl.current_labels(log, resolutions).join(resolved, "id", "left")
+    review = (F.col("action") == dl.REVIEW_ACTION) & F.col("_resolved").isNull()
+    counts = ["decision_count", "decline_count", "pending_count"]
+    sums = labelled.groupBy("transaction_id").agg(
+        F.count(F.lit(1)).alias(counts[0]),
+        F.count_if(F.col("action") == "decline").alias(counts[1]),
+        F.count_if(review).alias(counts[2]),
+        F.sum(F.when(F.col("label"), F.col("amount")).cast(MONEY)).alias("_fraud"),
+    )
+    per_account = sums.join(owner, "transaction_id", "left").groupBy("account_id").agg(*[F.sum(c).alias(c) for c in counts], F.sum("_fraud").alias("_fraud"))
+    money = round_half_up(F.coalesce("_fraud", F.lit(0).cast(MONEY)), 2).alias("confirmed_fraud_amount")
+    return per_account.join(accounts.select("account_id", "credit_limit"), "account_id", "left").select("account_id", "credit_limit", *counts, money)
+
+
 def psi_reference(baseline: list[int], recent: list[int]) -> float:
     """Plain-Python PSI over ten bucket counts (used to check the Spark job)."""
     b_tot, r_tot = sum(baseline), sum(recent)

@@ -12,6 +12,7 @@ from txrisk.operators import decision_log as dl
 from txrisk.operators import evaluation as ev
 from txrisk.operators import reports
 from txrisk.session import work_path
+from txrisk.sources.decision_store import decisions_between
 from txrisk.sources.tables import read_table
 
 # Default evaluation time for the log reports: 2024-02-01 00:00:00 UTC.
@@ -24,6 +25,11 @@ def _log(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "decision_log")
 
 
+def _two_weeks(spark: SparkSession, folder: str, as_of: float) -> DataFrame:
+    """The decisions that drift compares: those of the last week and of the one before."""
+    return decisions_between(spark, folder, as_of - 14 * 86400, as_of)
+
+
 def _res(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "resolutions")
 
@@ -92,15 +98,15 @@ def threshold_tradeoff(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def score_histogram(spark: SparkSession, folder: str, start: float = DEFAULT_RANGE[0], end: float = DEFAULT_RANGE[1]) -> DataFrame:
-    return reports.score_histogram(_log(spark, folder), start, end)
+    return reports.score_histogram(decisions_between(spark, folder, start, end), start, end)
 
 
 def score_drift(spark: SparkSession, folder: str, as_of: float = DEFAULT_AS_OF) -> DataFrame:
-    return reports.score_drift(spark, _log(spark, folder), as_of)
+    return reports.score_drift(spark, _two_weeks(spark, folder, as_of), as_of)
 
 
 def drift_decile_shares(spark: SparkSession, folder: str, as_of: float = DEFAULT_AS_OF) -> DataFrame:
-    return reports.drift_decile_shares(spark, _log(spark, folder), as_of)
+    return reports.drift_decile_shares(spark, _two_weeks(spark, folder, as_of), as_of)
 
 
 def decision_log_summary(spark: SparkSession, folder: str, as_of: float = DEFAULT_AS_OF) -> DataFrame:
@@ -108,6 +114,17 @@ def decision_log_summary(spark: SparkSession, folder: str, as_of: float = DEFAUL
     return reports.decision_log_summary(spark, log, dl.current_labels(log, _res(spark, folder)), as_of)
 
 
+def model_drift_by_member(spark: SparkSession, folder: str, as_of: float = DEFAULT_AS_OF) -> DataFrame:
+    """Population Stability Index of each member's stored scores, last week against the week before."""
+    return reports.member_drift(spark, _two_weeks(spark, folder, as_of), [*DEFAULT_WEIGHTS], as_of)
+
+
+def account_risk_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Decisions, declines, open reviews and confirmed fraud money of each account, next to its credit limit."""
+    cards, accounts = read_table(spark, folder, "card_txns"), read_table(spark, folder, "accounts")
+    return reports.account_risk_rollup(_log(spark, folder), _res(spark, folder), cards, accounts)
+
+
 def model_blend(spark: SparkSession, folder: str) -> DataFrame:
     log = _log(spark, folder)
     m = scores_map(F.col("model_scores"))
@@ -388,7 +405,39 @@ SELECT (SELECT count(*) FROM o2) AS rows_used,
 FROM c
 """
 
+MODEL_DRIFT_BY_MEMBER_SQL = """
+WITH members AS (SELECT unnest(['gbt_primary', 'gbt_secondary', 'isolation_forest']) AS member),
+v AS (SELECT member, created_at >= 1706745600 - 604800 AS recent, try_cast(json_extract(model_scores, '$.' || member) AS DOUBLE) AS x
+      FROM decision_log, members WHERE created_at >= 1706745600 - 1209600 AND created_at < 1706745600),
+c AS (SELECT member, d, count(x) FILTER (WHERE recent AND floor(least(x * 10, 9)) = d) AS r, count(x) FILTER (WHERE NOT recent AND floor(least(x * 10, 9)) = d) AS b
+      FROM v, range(10) AS s(d) WHERE x BETWEEN 0 AND 1 GROUP BY ALL),
+s AS (SELECT *, sum(r) OVER (PARTITION BY member) AS nr, sum(b) OVER (PARTITION BY member) AS nb FROM c),
+p AS (SELECT member, nb, nr, greatest(coalesce(r / nullif(nr, 0), 0), 0.0001) AS sr, greatest(coalesce(b / nullif(nb, 0), 0), 0.0001) AS sb FROM s),
+t AS (SELECT member, sum((sr - sb) * ln(sr / sb)) AS psi, any_value(nb) AS nb, any_value(nr) AS nr FROM p GROUP BY member)
+SELECT member, round(coalesce(psi, 0), 4) AS psi,
+  CASE WHEN coalesce(nb, 0) = 0 OR coalesce(nr, 0) = 0 THEN 'insufficient_data' WHEN psi < 0.1 THEN 'stable'
+       WHEN psi < 0.25 THEN 'moderate_shift' ELSE 'significant_shift' END AS interpretation,
+  coalesce(nb, 0)::BIGINT AS baseline_count, coalesce(nr, 0)::BIGINT AS recent_count
+FROM members LEFT JOIN t USING (member)
+"""
+
+ACCOUNT_RISK_ROLLUP_SQL = """
+WITH owner AS (SELECT transaction_id, min(account_id) AS account_id FROM card_txns WHERE account_id IS NOT NULL AND transaction_id IS NOT NULL
+               GROUP BY transaction_id HAVING count(DISTINCT account_id) = 1),
+verdict AS (SELECT DISTINCT case_id AS id FROM resolutions WHERE verdict IN ('approve', 'decline')),
+label AS (SELECT case_id AS id, arg_max(is_actual_fraud, resolution_seq) AS label FROM resolutions
+          WHERE verdict IN ('approve', 'decline') AND is_actual_fraud IS NOT NULL GROUP BY case_id)
+SELECT o.account_id, any_value(a.credit_limit) AS credit_limit, count(*) AS decision_count, count(*) FILTER (WHERE d.action = 'decline') AS decline_count,
+  count(*) FILTER (WHERE d.action = 'step_up_review' AND v.id IS NULL) AS pending_count,
+  round(coalesce(sum(d.amount::DECIMAL(38, 10)) FILTER (WHERE coalesce(l.label, d.is_actual_fraud)), 0), 2)::DOUBLE AS confirmed_fraud_amount
+FROM decision_log d LEFT JOIN owner o USING (transaction_id) LEFT JOIN verdict v ON v.id = d.id LEFT JOIN label l ON l.id = d.id
+LEFT JOIN accounts a ON a.account_id = o.account_id
+GROUP BY o.account_id
+"""
+
 ORACLE_SQL = {
+    "model_drift_by_member": MODEL_DRIFT_BY_MEMBER_SQL,
+    "account_risk_rollup": ACCOUNT_RISK_ROLLUP_SQL,
     "approval_funnel": APPROVAL_FUNNEL_SQL,
     "score_decile_summary": SCORE_DECILE_SUMMARY_SQL,
     "loss_by_decile": LOSS_BY_DECILE_SQL,

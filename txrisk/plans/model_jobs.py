@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 import json
 import time
+import uuid
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 
@@ -28,10 +29,13 @@ from txrisk.models.trees import expected_value, leaf_rules, split_importance, tr
 from txrisk.operators import cards, evaluation, sampling
 from txrisk.schemas import CONTRIBUTION_TYPE
 from txrisk.session import ship_package, work_path
+from txrisk.sources.decision_store import DecisionStore
 from txrisk.sources.tables import read_table, read_with_position
 
 SEED = 42
 SCORERS = ("rule_based", "ml_service", "ensemble")
+LOGISTIC = "logistic"
+ADDED_WEIGHTS = {"gbt_primary": 0.35, "gbt_secondary": 0.35, LOGISTIC: 0.1, "isolation_forest": 0.2}
 
 
 # ---------------------------------------------------------------- training
@@ -188,18 +192,24 @@ def train_bundle(
     metas = {**{name: clf.meta for name, clf in b.classifiers.items()}, bundle_io.ANOMALY: b.forest_meta, "ensemble": both}
     results = [(name, m["test_rows"], m["roc_auc"], m["average_precision"]) for name, m in metas.items()]
     labelled = feats.agg(F.count(F.lit(1)).alias("rows"), F.avg("label").alias("fraud_rate")).first()
+    parameters = {
+        "gbt_primary": primary.__dict__,
+        "gbt_secondary": secondary.__dict__,
+        bundle_io.ANOMALY: {"trees": forest_trees, "sample_size": 256, "contamination": 0.02},
+    }
+    settings = {"seed": SEED, "split": "0.64, 0.16, 0.2"} | {f"{member}.{k}": v for member, values in parameters.items() for k, v in values.items()}
     record = {
+        "run_id": str(uuid.uuid4()),
+        "started_at": started,
         "kind": kind,
         "folder": folder,
         "bundle": path,
         "rows": labelled["rows"],
         "fraud_rate": labelled["fraud_rate"],
         "features": b.state.names,
-        "parameters": {
-            "gbt_primary": primary.__dict__,
-            "gbt_secondary": secondary.__dict__,
-            bundle_io.ANOMALY: {"trees": forest_trees, "sample_size": 256, "contamination": 0.02},
-        },
+        "raw_inputs": [*(f"v{i}" for i in range(1, 29)), "time", "amount"] if kind == "card" else None,
+        "parameters": parameters,
+        "settings": {k: str(v) for k, v in settings.items()},
         "metrics": {m: {"test_rows": t, "roc_auc": a, "average_precision": p} for m, t, a, p in results},
         "seed": SEED,
         "duration_seconds": time.time() - started,
@@ -279,6 +289,9 @@ def model_scores(b: bundle_io.Bundle, df: DataFrame) -> DataFrame:
         out = out.withColumn("iso_s", isolation.isolation_score_column(b.forest)).withColumn(
             "anomaly", isolation.anomaly_probability(F.col("iso_s"), b.forest.offset)
         )
+    for name, model in b.added.items():
+        scored = model.transform(out).withColumn(f"{name}_prob", vector_to_array("probability")[1])
+        out = scored.select(*out.columns, f"{name}_prob")
     return out
 
 
@@ -289,7 +302,7 @@ def member_columns(b: bundle_io.Bundle) -> dict[str, Column]:
             cols[name] = F.col(f"{name}_prob")
         elif name == bundle_io.ANOMALY and b.forest is not None:
             cols[name] = F.col("anomaly")
-    return cols
+    return cols | {name: F.col(f"{name}_prob") for name in b.added}
 
 
 def scores_map(members: dict[str, Column]) -> Column:
@@ -433,27 +446,61 @@ def top_features(spark: SparkSession, folder: str, bundle: str | None = None) ->
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "feature", "gain_importance")
 
 
-def logistic_baseline(spark: SparkSession, folder: str) -> DataFrame:
-    """Class-balanced logistic regression on the scaled card features; test quality."""
+def train_logistic(spark: SparkSession, folder: str, bundle: str) -> dict:
+    """Fit a class-balanced logistic regression on a bundle's scaled card features and add it to the bundle; returns its test quality."""
     from pyspark.ml.classification import LogisticRegression
 
-    split = split_rows(spark, folder, "card")
-    train = split.filter(F.col("split") == "train")
-    state = featurize.fit_state(train, "card")
-    counts = {r.label: r["count"] for r in train.groupBy("label").count().collect()}
-    n = sum(counts.values())
-    bal = {c: n / (len(counts) * m) for c, m in counts.items()}
-    feats = featurize.assemble(split, state).withColumn(
-        "w", F.when(F.col("label") == 1, F.lit(bal.get(1.0, 1.0))).otherwise(F.lit(bal.get(0.0, 1.0)))
-    )
-    model = LogisticRegression(featuresCol="features", labelCol="label", weightCol="w", maxIter=200, regParam=1e-4).fit(
-        feats.filter(F.col("split") == "train")
+    feats = _training_features(spark, folder, "card", bundle, refit=False)
+    fit = LogisticRegression(featuresCol="features", labelCol="label", weightCol="w_bal", maxIter=200, regParam=1e-4).fit
+    model = fit(feats.filter(F.col("split") == "train"))
+    test = model.transform(feats.filter(F.col("split") == "test"))
+    meta = _metrics(test.withColumn("_score", vector_to_array("probability")[1]), "_score")
+    bundle_io.save_added(spark, bundle, LOGISTIC, model, {"kind": "card", "feature_count": model.numFeatures, **meta})
+    return meta
+
+
+def logistic_baseline(spark: SparkSession, folder: str, bundle: str | None = None) -> DataFrame:
+    """Train the logistic regression, save it as a further member of the card bundle, and report its test quality."""
+    meta = train_logistic(spark, folder, bundle or default_bundle_path(spark, folder))
+    return spark.createDataFrame([tuple(meta.values())], "test_rows bigint, roc_auc double, average_precision double")
+
+
+def score_with_added_model(
+    spark: SparkSession, folder: str, weights: dict[str, float] | None = None, bundle: str | None = None, added: tuple[str, ...] = (LOGISTIC,)
+) -> DataFrame:
+    """Score card rows with the bundle's members and those added to it by name.
+
+    The logistic regression is trained first if it is asked for and missing. Unlisted
+    classifiers weigh 1, an unlisted isolation forest 0.
+    """
+    ship_package(spark)
+    path = ensure_bundle(spark, folder, "card", bundle).path
+    if LOGISTIC in added and not bundle_io.exists(spark, f"{path}/{LOGISTIC}/metadata"):
+        train_logistic(spark, folder, path)
+    b = bundle_io.load(spark, path, (*bundle_io.MEMBERS, *added))
+    if missing := set(added) - set(b.added):
+        raise ValueError(f"no saved models named {sorted(missing)}")
+    members = member_columns(b)
+    score, _ = weighted_blend(members, ADDED_WEIGHTS if weights is None else weights)
+    scored = model_scores(b, cards.valid_rows(read_table(spark, folder, "card_txns")))
+    return scored.select("transaction_id", scores_map(members).alias("model_scores"), score.alias("fraud_score"), (score > 0.5).cast("int").alias("prediction"))
+
+
+def training_run_history(spark: SparkSession, folder: str, bundle: str | None = None) -> DataFrame:
+    """All recorded training runs of the card bundle; one is made if there is none."""
+    path = bundle or default_bundle_path(spark, folder)
+    if not bundle_io.exists(spark, f"{path}/runs"):
+        train_bundle(spark, folder, "card", path)
+    record = F.from_json(
+        "value",
+        "run_id string, started_at double, duration_seconds double, rows long, fraud_rate double, raw_inputs array<string>, "
+        "settings map<string,string>, metrics map<string,struct<roc_auc: double>>",
     )
-    test = model.transform(feats.filter(F.col("split") == "test")).select(
-        vector_to_array("probability")[1].alias("score"), (F.col("label") == 1).alias("label")
+    runs = spark.read.text(f"{path}/runs").select(record.alias("run")).select("run.*")
+    return runs.select(
+        "run_id", F.timestamp_seconds("started_at").alias("started_at"), "duration_seconds", F.col("rows").alias("num_samples"), "fraud_rate",
+        F.col("raw_inputs").alias("feature_columns"), F.col("settings").alias("parameters"), F.transform_values("metrics", lambda _, m: m["roc_auc"]).alias("test_auc"),
     )
-    r = evaluation.auc_and_ap(test)
-    return r.select(F.col("rows_used").alias("test_rows"), "roc_auc", "average_precision")
 
 
 # ---------------------------------------------------------------- decisions
@@ -501,35 +548,20 @@ def log_rows(decided: DataFrame, *more: str) -> DataFrame:
     )
 
 
-def append_new(rows: DataFrame, path: str) -> None:
-    """Append the log rows whose source row is not in the log yet: re-running the same input adds nothing.
-
-    A source row is known by its file and its index there, as positions shift when
-    files are added. New rows get ids above all that the log holds.
-    """
-    spark = rows.sparkSession
-    if bundle_io.exists(spark, path):
-        logged = spark.read.schema(rows.schema).parquet(path)
-        last = logged.agg(F.max("id")).first()[0]
-        rows = rows.join(logged.select("source_file", "source_row"), ["source_file", "source_row"], "left_anti")
-        rows = rows.withColumn("id", F.col("id") + F.lit(-1 if last is None else last) + 1)
-    rows.write.mode("append").parquet(path)
-
-
 def decide_card_transactions(
     spark: SparkSession, folder: str, bundle: str | None = None, log_path: str | None = None, quarantine: str | None = None
 ) -> DataFrame:
-    """Batch decisions for valid card rows; invalid rows are quarantined; every decision is logged."""
+    """Batch decisions for valid card rows; invalid rows are quarantined; every decision is logged once, however often the job runs."""
     ship_package(spark)
     b = ensure_bundle(spark, folder, "card", bundle)
     txns = read_with_position(spark, folder, "card_txns", keep_source=True)
     valid, invalid = cards.split_valid(txns)
     cards.write_quarantine(invalid, quarantine or work_path(spark, "quarantine", "card_txns", fresh=True))
-    source = ["source_file", "source_row"]
     decided = decide(b, valid, read_table(spark, folder, "accounts")).withColumn("created_at", cards.decision_time())
-    decided = decided.select(*DECISION_COLUMNS, "position", "created_at", "amount", *source)
+    decided = decided.select(*DECISION_COLUMNS, "created_at", "amount", "source_file", "source_row")
     decided = _materialise(decided, work_path(spark, "decisions", fresh=True))
-    append_new(log_rows(decided, *source), log_path or work_path(spark, "decision_log", hashlib.sha1(folder.encode()).hexdigest()[:12]))
+    store = DecisionStore(spark, log_path or work_path(spark, "decision_log", hashlib.sha1(folder.encode()).hexdigest()[:12]))
+    store.append(store.not_logged(decided).withColumn("is_actual_fraud", F.lit(None).cast("boolean")))
     return decided.select(*DECISION_COLUMNS)
 
 

@@ -1,15 +1,16 @@
 """Publishing transaction messages to a broker topic and a capped event stream.
 
 The broker path uses Spark's Kafka sink (`format("kafka")`) when the
-connector is on the classpath. The capped stream is a client-side append
-per partition through an injected client with an `xadd(stream, fields,
-maxlen)` method, so any Redis-compatible client (or a test double) works.
+connector is on the classpath. The capped stream is appended to through an
+injected client with an `xadd(stream, fields, maxlen)` method, so any
+Redis-compatible client (or a test double) works.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,12 +38,25 @@ def capped_retained(messages: DataFrame, order_col: str, maxlen: int = 10_000) -
     return messages.orderBy(F.col(order_col).desc()).limit(maxlen)
 
 
-def append_capped(messages: DataFrame, client_factory: Callable[[], object], stream: str, maxlen: int = 10_000) -> None:
-    """Append every message with one client per partition; the stream trims itself to maxlen."""
-
-    def send(rows):
-        client = client_factory()
-        for r in rows:
-            client.xadd(stream, {"key": r["key"], "value": r["value"]}, maxlen=maxlen)
-
-    messages.select("key", "value").foreachPartition(send)
+def append_capped(messages: DataFrame, order_col: str, client_factory: Callable[[], object], stream: str, maxlen: int = 10_000) -> tuple[int, str | None]:
+    """Append the newest `maxlen` messages in order; returns how many the stream took, and the error that stopped it, if any.
+
+    Older ones would be trimmed at once, so they aren't sent. One task sends the rest, as
+    several would mix up their order.
+    """
+
+    def send(batches):
+        client, sent, error = client_factory(), 0, None
+        for batch in batches:
+            for row in batch.to_pylist() if error is None else []:
+                try:
+                    client.xadd(stream, row, maxlen=maxlen)
+                except Exception as e:  # reported with the number of messages that got through
+                    error = f"{type(e).__name__}: {e}"
+                    break
+                sent += 1
+        yield pa.RecordBatch.from_pydict({"sent": [sent], "error": pa.array([error], pa.string())})
+
+    newest = capped_retained(messages, order_col, maxlen).repartition(1).sortWithinPartitions(order_col)
+    results = newest.select("key", "value").mapInArrow(send, "sent long, error string").collect()  # a row for the one task
+    return sum(r.sent for r in results), next((r.error for r in results if r.error), None)

@@ -25,10 +25,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def stream_table(spark: SparkSession, folder: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
+def stream_table(spark: SparkSession, folder: str, name: str, files_per_trigger: int | None = None, keep_source: bool = False) -> DataFrame:
     """`read_table` as a stream that takes the table's own files as they come, oldest first.
 
     `files_per_trigger` bounds a micro-batch; the files of one are read in parallel.
+    `keep_source` adds `source_file` and `source_row`, as for `read_with_position`.
     """
     path = table_path(folder, name)
     reader = spark.readStream.schema(spark.read.parquet(path).schema)
@@ -36,7 +37,9 @@ def stream_table(spark: SparkSession, folder: str, name: str, files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     schema = TABLE_SCHEMAS.get(name)
     df = reader.parquet(f"{path[:-1]}[{path[-1]}]")  # streams take a single file only by a pattern
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]) if schema else df
+    columns = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields] if schema else [F.col(c) for c in df.columns]
+    source = [F.col("_metadata.file_path").alias("source_file"), F.col("_metadata.row_index").alias("source_row")]
+    return df.select(*columns, *source * keep_source)
 
 
 def read_with_position(spark: SparkSession, folder: str, name: str, keep_source: bool = False) -> DataFrame:
