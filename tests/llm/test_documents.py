@@ -12,6 +12,7 @@ import pytest
 
 import corpus_pipeline
 from txrisk.llm import licenses, mixing, ngram_join, packing, quality_model, quality_rules, token_counts
+from txrisk.llm.components import stored
 from txrisk.llm.jobs import tokenizer_path
 
 WORD = re.compile("[^\x20\x09-\x0d]+")
@@ -144,7 +145,7 @@ def test_packed_sequences_follow_the_source_mix(spark):
     rng = random.Random(4)
     rows = [(i, " ".join(rng.choices(["one", "two", "three"], k=rng.choice([20, 90, 300, 700, 1500]))), "small" if i % 5 == 0 else "large") for i in range(3000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
-    mix = corpus_pipeline.mix_sources(spark, docs, "").localCheckpoint()
+    mix = stored(corpus_pipeline.mix_sources(spark, docs, ""), "mix")
     place, source = {r.doc_id: r.place for r in mix.collect()}, {r[0]: r[2] for r in rows}
     found = corpus_pipeline.pack_sequences(spark, mix, "").collect()
     last = max(r.sequence_id for r in found)
@@ -179,6 +180,8 @@ def test_mix_gives_every_row_its_own_place(docs, empty):
     assert len(rows) == docs.count() == len({(r.mix_slot, r.mix_place) for r in rows})
     assert {r.mix_slot for r in rows} == set(range(max(r.mix_slot for r in rows) + 1))
     assert mixing.mixed(empty).count() == 0
+    named = mixing.mixed(docs.withColumns({"rank": docs.doc_id, "_source": docs.text, "mix_slot": docs.text}))
+    assert named.where("not (rank <=> doc_id and _source <=> text)").count() == 0 and named.schema["mix_slot"].dataType.typeName() == "long"
 
 
 def test_mix_keeps_all_of_many_sources_to_their_targets(spark):

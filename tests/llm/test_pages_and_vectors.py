@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import time
 
 import numpy as np
 import pytest
@@ -49,6 +50,30 @@ def test_main_text_without_labelled_pages(spark):
     assert html_text.main_text("<html></html>", {"": 1.0, "html": 1.0}) == ""
 
 
+@pytest.mark.parametrize("broken", ["<a ", "<!x ", '<a "', "<a '", "</script ", "<svg ", "<p><div ", '<p class="x" '])
+def test_pages_of_unclosed_tags_take_little_time(broken):
+    started = time.monotonic()
+    html_text.main_text(broken * (1_000_000 // len(broken)), html_text.FIXED_WEIGHTS)
+    assert time.monotonic() - started < 10
+
+
+def test_parts_of_an_article_are_told_from_what_surrounds_it():
+    text = "Many words of a long text. " * 10
+    weights = html_text.FIXED_WEIGHTS
+    article = f"""<article><div class="entry-header"><h1>A title</h1></div><svg/><p class="notice">Please note<p>{text}</p>
+        <h2 id="related-work">Related work</h2><p>{text}</p><div class="share">Send this on</div></article>"""
+    assert html_text.main_text(f"<body><div class='header'>Top</div>{article}</body>", weights).split("\n") == ["A title", text.strip(), "Related work", text.strip()]
+    flat = f"<body><div>Log in</div><h1>A title</h1><p>{text}</p><div>All rights reserved</div></body>"
+    assert html_text.main_text(flat, weights) == f"A title\n{text.strip()}"
+
+
+def test_weights_are_learned_from_marked_articles(spark):
+    pages = spark.createDataFrame([(i, f"<body><div>Log in</div><article><p>{'some words here ' * 9}</p></article></body>") for i in range(5)], "page_id long, html string")
+    weights = html_text.learn_weights(pages)
+    assert weights[""] > 0 > weights["div"] and weights["p"] < 0
+    assert html_text.learn_weights(pages.limit(0)) == html_text.FIXED_WEIGHTS
+
+
 def test_archives_give_back_what_was_written(spark, pages):
     index = warc.write_archives(pages, warc.archive_folder(spark))
     found = {r.page_id: r for r in warc.read_archives(index).collect()}
@@ -80,5 +105,7 @@ def test_neighbours_against_all_pairs(spark):
         hits += len(set(best) & {i for _, i in ranked})
         assert sorted(n for n, _ in ranked) == list(range(1, 21))
     assert len(by_query) == 75 and hits / (75 * 20) >= 0.9
+    exact = neighbors.nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), every=100, k=5, probes=None).orderBy("query_id", "rank").collect()
+    assert [r.vec_id for r in exact] == [int(i) for q in range(0, 1500, 100) for i in [i for i in np.argsort(-(vectors @ vectors[q]), kind="stable") if i != q][:5]]
     few = spark.createDataFrame(rows[:5], "vec_id long, embedding array<double>")
     assert neighbors.nearest(few).count() == 4 and neighbors.nearest(few.limit(0)).count() == 0

@@ -93,8 +93,8 @@ def mixed(docs: DataFrame, targets: dict[str, float] | None = None, block_size:
     a positive target share the smallest one in the same way. Every row is kept, repeated
     ones too. Columns named mix_block, mix_slot or mix_place are replaced.
     """
-    docs = docs.drop("mix_block", "mix_slot", "mix_place", "_source")
-    numbered = docs.withColumn("_source", F.col("source").cast("string"))
+    docs = docs.drop("mix_block", "mix_slot", "mix_place")
+    numbered = docs.select(F.struct("*").alias("_doc"), "doc_id", F.col("source").cast("string").alias("_source"))
     sizes = {r[0]: r[1] for r in numbered.groupBy("_source").agg(F.count("*")).orderBy("_source").collect()}
     weights = source_weights(sizes, targets)
     table = timetable(docs.sparkSession, [*sizes], [-(-n // block_size) for n in sizes.values()], [weights[k] for k in sizes])
@@ -102,4 +102,4 @@ def mixed(docs: DataFrame, targets: dict[str, float] | None = None, block_size:
     placed = ranked(numbered, "_source", order, sum(sizes.values())).withColumn("mix_block", F.floor(F.col("rank") / block_size))
     placed = placed.join(table, F.col("_source").eqNullSafe(F.col("_of")) & (F.floor(F.col("mix_block") / RUN) == F.col("_run")))
     slot = F.get("_slots", (F.col("mix_block") % RUN).cast("int"))
-    return placed.select(*docs.columns, "mix_block", slot.alias("mix_slot"), (F.col("rank") % block_size).alias("mix_place"))
+    return placed.select("_doc.*", "mix_block", slot.alias("mix_slot"), (F.col("rank") % block_size).alias("mix_place"))

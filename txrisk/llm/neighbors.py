@@ -2,8 +2,8 @@
 
 Vectors are scaled into the unit ball and given one more component that puts them on the
 unit sphere, so that the largest inner product is the smallest distance. In each of
-TABLES hash tables a vector's bucket is made of PROJECTIONS Gaussian projections cut into
-cells of width WIDTH. A query visits PROBES buckets a table, its own first and then those
+its hash tables a vector's bucket is made of PROJECTIONS Gaussian projections cut into
+cells of width WIDTH. A query visits some buckets of each table, its own first and then those
 where few and near cell borders are crossed, in order of estimated success. What it meets
 is ranked by the exact inner product. Index rows and queries are dealt into blocks, and
 each block holds the tables of its own rows.
@@ -21,7 +21,9 @@ from pyspark.sql import functions as F
 from txrisk.llm.components import stored
 from txrisk.session import ship_package
 
-TABLES, PROJECTIONS, WIDTH, PROBES = 12, 5, 1.4, 40
+PROJECTIONS, WIDTH = 5, 1.4
+#: Hash tables, and buckets that a query visits in each.
+TABLES, PROBES = 12, 40
 #: Index rows and queries that a task holds at a time.
 INDEX_BLOCK, QUERY_BLOCK = 8192, 4096
 
@@ -29,10 +31,10 @@ INDEX_BLOCK, QUERY_BLOCK = 8192, 4096
 class Hashing:
     """Buckets of vectors and the buckets that queries visit; the same in every task."""
 
-    def __init__(self, dimensions: int, seed: int = 11):
+    def __init__(self, dimensions: int, tables: int, seed: int = 11):
         rng = np.random.default_rng(seed)
-        self.lines = rng.standard_normal((TABLES, dimensions, PROJECTIONS))
-        self.shifts = rng.random((TABLES, 1, PROJECTIONS))
+        self.lines = rng.standard_normal((tables, dimensions, PROJECTIONS))
+        self.shifts = rng.random((tables, 1, PROJECTIONS))
         self.steps = np.array(list(itertools.product((-1, 0, 1), repeat=PROJECTIONS)))
         self.factors = rng.integers(1, 1 << 62, PROJECTIONS) | 1
 
@@ -42,14 +44,14 @@ class Hashing:
     def buckets(self, vectors: np.ndarray, table: int) -> np.ndarray:
         return np.floor(self.cells(vectors, table)).astype(np.int64) @ self.factors
 
-    def probes(self, vectors: np.ndarray, table: int) -> np.ndarray:
-        """For each query its PROBES buckets. The squared distances to the crossed borders add up; a smaller sum is likelier to succeed."""
+    def probes(self, vectors: np.ndarray, table: int, n: int) -> np.ndarray:
+        """For each query its `n` likeliest buckets. The squared distances to the crossed borders add up; a smaller sum is likelier to succeed."""
         cells = self.cells(vectors, table)
         own = np.floor(cells)
         past = cells - own
         borders = np.stack([past, np.zeros_like(past), 1 - past], axis=2) ** 2
         cost = sum(borders[:, i, self.steps[:, i] + 1] for i in range(PROJECTIONS))
-        first = np.argsort(cost, axis=1, kind="stable")[:, :PROBES]
+        first = np.argsort(cost, axis=1, kind="stable")[:, :n]
         return (own.astype(np.int64) @ self.factors)[:, None] + (self.steps @ self.factors)[first]
 
 
@@ -68,13 +70,16 @@ def usable(vectors: DataFrame) -> DataFrame:
     return rows.where(finite & F.exists("vector", lambda x: x != 0))
 
 
-def nearest(vectors: DataFrame, every: int = 20, k: int = 20) -> DataFrame:
+def nearest(vectors: DataFrame, every: int = 20, k: int = 20, tables: int = TABLES, probes: int | None = PROBES) -> DataFrame:
     """For each row of `vectors` (vec_id, embedding) whose id is divisible by `every`: its `k` nearest other rows found.
 
     Returns query_id, rank (from 1), vec_id and score, the inner product in double
     precision; ties go to the smaller vec_id. Rows that `usable` leaves out take no part,
     and only vectors of the same dimension are compared. Of rows with the same id, the
     largest vector counts. Queries that meet fewer than `k` rows are compared with all.
+
+    More `tables` and `probes` find more of the true neighbours and take longer. With None
+    for `probes` every query is compared with all rows, so that none are missed.
     """
     spark = vectors.sparkSession
     ship_package(spark)
@@ -89,16 +94,16 @@ def nearest(vectors: DataFrame, every: int = 20, k: int = 20) -> DataFrame:
         if len(left) and len(right):
             ids, asked = left.column("vec_id").to_numpy(), right.column("query_id").to_numpy()
             base, queries = (np.stack(t.to_numpy()) for t in (left.column("vector"), right.column("query_vector")))
-            hashing, tables = Hashing(base.shape[1] + 1), []
+            hashing, lookups = Hashing(base.shape[1] + 1, tables), []
             sphere, points = on_sphere(base, longest, False), on_sphere(queries, longest, True)
-            for table in range(TABLES):
+            for table in range(tables if probes else 0):
                 bucket = hashing.buckets(sphere, table)
                 order = np.argsort(bucket, kind="stable")
-                probes = hashing.probes(points, table)
-                tables.append((order, np.searchsorted(bucket[order], probes), np.searchsorted(bucket[order], probes, "right")))
+                visited = hashing.probes(points, table, probes)
+                lookups.append((order, np.searchsorted(bucket[order], visited), np.searchsorted(bucket[order], visited, "right")))
             for i, (query_id, query) in enumerate(zip(asked, queries, strict=True)):
-                met = np.zeros(len(ids), bool)
-                for order, first, last in tables:
+                met = np.full(len(ids), probes is None)
+                for order, first, last in lookups:
                     for a, b in zip(first[i], last[i], strict=True):
                         met[order[a:b]] = True
                 met = np.flatnonzero(met & (ids != query_id))

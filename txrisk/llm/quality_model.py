@@ -22,8 +22,8 @@ WIDTH, STRIDE, FILTERS, EMBEDDING = 8, 4, 16, 8
 #: Filter places in a chunk.
 PLACES = 256
 CHUNK_BYTES = PLACES * STRIDE
-#: Labelled documents used for training, and characters read of each, from a random place.
-TRAINING_DOCUMENTS, TRAINING_CHARS = 3000, 3000
+#: Labelled documents used for training.
+TRAINING_DOCUMENTS = 3000
 
 
 @dataclass
@@ -58,8 +58,10 @@ class ByteNetwork:
         return 1 / (1 + np.exp(-np.clip(total / sizes[:, None] @ self.weights + self.offset, -30, 30).astype(np.float64)))
 
 
-def train(texts: list[bytes], labels: np.ndarray, epochs: int = 6, batch: int = 32, rate: float = 0.01, seed: int = 7) -> ByteNetwork:
-    """Fit the network by Adam on the logistic loss, one random chunk of each text at a time.
+def train(texts: list[bytes], labels: np.ndarray, epochs: int = 3, batch: int = 32, rate: float = 0.01, seed: int = 7) -> ByteNetwork:
+    """Fit the network by Adam on the logistic loss, with all chunks of all texts in random order.
+
+    The chunks of a text together weigh as much as those of any other.
 
     With one class only, the network gives its share of the labels, smoothed, for every text.
     """
@@ -74,14 +76,18 @@ def train(texts: list[bytes], labels: np.ndarray, epochs: int = 6, batch: int =
         return ByteNetwork(**parts | {"offset": float(parts["offset"])})
     parts = {k: v.astype(np.float32) for k, v in parts.items()}
     mean, spread, step = {k: np.zeros_like(v) for k, v in parts.items()}, {k: np.zeros_like(v) for k, v in parts.items()}, 0
+    chunks = [(row, start) for row, text in enumerate(texts) for start in range(0, max(1, len(text)), CHUNK_BYTES)]
+    owner = np.array([row for row, _ in chunks])
+    share_of_text = len(chunks) / len(texts) / np.bincount(owner)
     for _ in range(epochs):
-        order = rng.permutation(len(texts))
+        order = rng.permutation(len(chunks))
         for at in range(0, len(order), batch):
-            rows = order[at : at + batch]
+            picked = order[at : at + batch]
+            rows = owner[picked]
             chunk = np.zeros((len(rows), CHUNK_BYTES + WIDTH), np.uint8)
             places = np.zeros(len(rows), np.int64)
-            for i, row in enumerate(rows):
-                start = rng.integers(0, max(1, len(texts[row]) - CHUNK_BYTES + 1))
+            for i, k in enumerate(picked.tolist()):
+                row, start = chunks[k]
                 part = texts[row][start : start + CHUNK_BYTES + WIDTH]
                 chunk[i, : len(part)] = np.frombuffer(part, np.uint8)
                 places[i] = max(1, min(PLACES, -(-len(part) // STRIDE)))
@@ -91,7 +97,7 @@ def train(texts: list[bytes], labels: np.ndarray, epochs: int = 6, batch: int =
             answer[np.arange(PLACES)[None] >= places[:, None]] = -np.inf
             best = answer.argmax(axis=1)
             pooled = np.maximum(np.take_along_axis(answer, best[:, None], 1)[:, 0], 0)
-            error = (1 / (1 + np.exp(-(pooled @ parts["weights"] + parts["offset"]))) - labels[rows]) / len(rows)
+            error = (1 / (1 + np.exp(-(pooled @ parts["weights"] + parts["offset"]))) - labels[rows]) * share_of_text[rows] / len(rows)
             back = error[:, None] * parts["weights"] * (pooled > 0)
             at_best = np.take_along_axis(seen, best[:, :, None], 1)  # row, filter, input
             slopes = {"weights": pooled.T @ error, "offset": error.sum(), "bias": back.sum(0), "filters": np.einsum("rfi,rf->if", at_best, back), "embedding": np.zeros_like(parts["embedding"])}
@@ -113,14 +119,15 @@ def held_out(doc_id: Column) -> Column:
 def fit_quality(docs: DataFrame, labels: DataFrame, size: int = TRAINING_DOCUMENTS) -> ByteNetwork:
     """Train on at most `size` documents (doc_id, text) that `labels` (doc_id, quality) marks and that aren't held out.
 
-    If a document has several labels, the lowest counts. Null labels and ids are left out.
+    Their whole texts are used. If a document has several labels, or several rows share its
+    id, the lowest label and the first text in sorting order count. Null labels and ids are
+    left out.
     """
     marked = labels.where("doc_id is not null and quality is not null").where(~held_out(F.col("doc_id")))
     chosen = marked.groupBy("doc_id").agg(F.min("quality").alias("quality")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(size)
-    text = F.coalesce("text", F.lit("")).cast("string")
-    start = F.pmod(F.xxhash64("doc_id"), F.greatest(F.length(text) - TRAINING_CHARS, F.lit(1))) + 1
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(F.substring(text, start, F.lit(TRAINING_CHARS)).alias("text"), "quality", "doc_id")
-    rows = sorted(rows.limit(2 * size).collect(), key=lambda r: (r.doc_id, r.text))
+    texts = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id")
+    rows = texts.groupBy("doc_id").agg(F.min("text").alias("text"), F.min("quality").alias("quality")).collect()  # `size` rows at most
+    rows.sort(key=lambda r: r.doc_id)
     return train([r.text.encode() for r in rows], np.array([float(r.quality > 0) for r in rows]))
 
 
