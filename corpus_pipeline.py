@@ -42,7 +42,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Give each document its place in an order that keeps each source to its target weight."""
+    """Give each document its place in an order that keeps each source to its target weight. A column named place is replaced."""
+    docs = docs.drop("place")
     place = F.col("mix_slot") * mixing.BLOCK_SIZE + F.col("mix_place")
     return mixing.mixed(docs).select(*docs.columns, place.alias("place"))
 
