@@ -209,6 +209,18 @@ def test_license_places_and_notices(spark, empty):
     assert licenses.scan_licenses(empty).count() == 0
 
 
+def test_similar_licences_are_told_apart(spark):
+    gnu = "This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {}General Public License as published by the Free Software Foundation; either version 3."
+    work = "This work is licensed under a Creative Commons Attribution{} 4.0 International License."
+    texts = {
+        gnu.format("program", ""): "gpl", gnu.format("library", "Lesser "): "lgpl", gnu.format("program", "Affero "): "agpl", work.format(""): "cc-by", work.format("-ShareAlike"): "cc-by-sa",
+        work.format("-NonCommercial"): "cc-by-nc", work.format("-NonCommercial-ShareAlike"): "cc-by-nc-sa", "This work is about the creative commons and its international licence.": "",
+    }
+    padded = [(i, f"{'other words here ' * 40}{t}{' and more of them' * 40}") for i, t in enumerate(texts)]
+    found = licenses.scan_licenses(spark.createDataFrame(padded, "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r.labels for r in found] == [*texts.values()]
+
+
 def test_classifier_tells_held_out_documents_apart(spark, empty):
     rng = random.Random(3)
     rows = [(i, " ".join("".join(rng.choices("abcdefgh", k=5)) + ("" if i % 2 else "%%%") for _ in range(rng.randrange(5, 300)))) for i in range(600)]

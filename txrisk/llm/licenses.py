@@ -28,16 +28,23 @@ PHRASES = {
     "cc by nc": "cc-by-nc",
 }
 
-#: Notices that name a licence where a block has nearly all of their words.
+#: Notices that name a licence where a block has nearly all of their words: the licence,
+#: and the words that tell it from similar ones, which the block must have or must not have.
 NOTICES = {
-    "This work is licensed under the GNU General Public License, version": "gpl",
-    "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files": "mit",
-    "Licensed under the Apache License, Version 2.0": "apache-2",
-    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met": "bsd",
-    "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted": "isc",
-    "This Source Code Form is subject to the terms of the Mozilla Public License": "mpl",
-    "Licensed under CC BY-NC 4.0": "cc-by-nc",
-    "This work is licensed under a Creative Commons Attribution-ShareAlike International License": "cc-by-sa",
+    "This work is licensed under the GNU General Public License, version": ("gpl", "general", "lesser affero"),
+    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation": ("gpl", "general", "lesser affero"),
+    "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation": ("lgpl", "lesser", ""),
+    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation": ("agpl", "affero", ""),
+    "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files": ("mit", "", ""),
+    "Licensed under the Apache License, Version 2.0": ("apache-2", "apache", ""),
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met": ("bsd", "", ""),
+    "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted": ("isc", "", ""),
+    "This Source Code Form is subject to the terms of the Mozilla Public License": ("mpl", "mozilla", ""),
+    "Licensed under CC BY-NC 4.0": ("cc-by-nc", "nc", ""),
+    "This work is licensed under a Creative Commons Attribution International License": ("cc-by", "attribution", "sharealike noncommercial noderivatives noderivs"),
+    "This work is licensed under a Creative Commons Attribution-ShareAlike International License": ("cc-by-sa", "sharealike", "noncommercial"),
+    "This work is licensed under a Creative Commons Attribution-NonCommercial International License": ("cc-by-nc", "noncommercial", "sharealike noderivatives noderivs"),
+    "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike International License": ("cc-by-nc-sa", "noncommercial sharealike", ""),
 }
 #: Share of a notice's words that a block must have.
 CONTAINMENT = 0.9
@@ -52,6 +59,8 @@ class Template:
     label: str
     sequence: np.ndarray
     exact: bool
+    required: np.ndarray
+    excluded: np.ndarray
     words: np.ndarray = field(init=False)
     need: int = field(init=False)
 
@@ -68,11 +77,15 @@ class Template:
         return self.words[: len(self.words) - self.need + 1]
 
 
-def templates(phrases: dict[str, str], notices: dict[str, str]) -> tuple[np.ndarray, list[Template]]:
+def templates(phrases: dict[str, str], notices: dict[str, tuple[str, str, str]]) -> tuple[np.ndarray, list[Template]]:
     """The sorted hashes of all template words, and the templates."""
-    split = [(_WORDS.findall(t.lower()), label, exact) for group, exact in ((phrases, True), (notices, False)) for t, label in group.items()]
-    vocabulary = np.array(sorted({hash_word(w) for words, _, _ in split for w in words}), np.uint64)
-    return vocabulary, [Template(label, np.searchsorted(vocabulary, np.array([hash_word(w) for w in words], np.uint64)), exact) for words, label, exact in split]
+    rows = [(text, label, True, "", "") for text, label in phrases.items()] + [(text, label, False, *rest) for text, (label, *rest) in notices.items()]
+    vocabulary = np.array(sorted({hash_word(w) for text, _, _, *rest in rows for w in _WORDS.findall(" ".join([text, *rest]).lower())}), np.uint64)
+
+    def numbers(text: str) -> np.ndarray:
+        return np.searchsorted(vocabulary, np.array([hash_word(w) for w in _WORDS.findall(text.lower())], np.uint64))
+
+    return vocabulary, [Template(label, numbers(text), exact, numbers(required), numbers(excluded)) for text, label, exact, required, excluded in rows]
 
 
 def numbered(words: np.ndarray, vocabulary: np.ndarray) -> np.ndarray:
@@ -128,7 +141,7 @@ def matching_blocks(template: Template, found: np.ndarray, places: np.ndarray, f
     return matches
 
 
-def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: dict[str, str] = NOTICES) -> DataFrame:
+def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: dict[str, tuple[str, str, str]] = NOTICES) -> DataFrame:
     """For each row of `docs` (doc_id, text) the licences that it names.
 
     Returns doc_id, n_words; n_base, first_word and last_word, the number and the outermost
@@ -164,6 +177,8 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: d
                                 continue
                             starts[text].update((i - int(first[text]), template.label, size) for i in here)
                             base[text].add(template.label)
+                        elif not np.isin(template.required, number[start:end]).all() or np.isin(template.excluded, number[start:end]).any():
+                            continue
                         labels[text].add(template.label)
                         score[text] = max(score[text], shared / len(template.words))
                 columns = [
