@@ -143,3 +143,12 @@ def test_attach_accounts_keeps_every_row(spark):
 
 def test_v_columns_listed_in_order():
     assert V_COLS[0] == "v1" and V_COLS[-1] == "v28" and len(V_COLS) == 28
+
+
+def test_narrative_keeps_the_sign_of_small_drivers(spark):
+    from txrisk.functions.contributions import narrative
+
+    drivers = [("a", 1.0, 0.5, -0.5), ("b", 1.0, 0.3, 0.3), ("c", 1.0, 0.004, -0.004)]
+    rows = spark.createDataFrame([("t1", drivers)], "id string, c array<struct<feature: string, value: double, importance: double, contribution: double>>")
+    text = rows.select(narrative(F.col("id"), F.lit("approve"), F.lit("low"), F.array().cast("array<string>"), F.col("c"), F.lit(0.1))).first()[0]
+    assert text.endswith("Top model signals: a (-0.50); b (+0.30); c (-0.00).")

@@ -122,6 +122,25 @@ def made_up_decisions(rows):
     })
 
 
+def test_anomaly_scores_and_top_features(spark, bundle_path):
+    found = model_jobs.anomaly_scores(spark, FOLDER, bundle_path).collect()
+    rows = cards.valid_rows(read_table(spark, FOLDER, "card_txns")).count()
+    assert len(found) == rows and all(0 < r.anomaly_score < 1 for r in found)
+    flagged = [r.anomaly_score for r in found if r.is_anomaly]
+    assert 0.005 < len(flagged) / rows < 0.05 and min(flagged) >= max(r.anomaly_score for r in found if not r.is_anomaly)
+    top = model_jobs.top_features(spark, FOLDER, bundle_path).collect()
+    ranked = sorted(model_jobs.feature_importance(spark, FOLDER, bundle_path).collect(), key=lambda r: (-r.gain_importance, r.feature))
+    assert [(r["rank"], r.feature, r.gain_importance) for r in top] == [(i, r.feature, r.gain_importance) for i, r in enumerate(ranked[:10], 1)]
+
+
+def test_explanations_fall_back_to_the_next_explainer(spark, bundle_path, tmp_path):
+    assert model_jobs.explain_transactions(spark, FOLDER, use_models=False).first().explainer == "rule_based"
+    bund, only = bundle_io.load(spark, bundle_path), str(tmp_path / "only-secondary")
+    bundle_io.save_state(spark, only, bund.state)
+    bundle_io.save_classifier(spark, only, "gbt_secondary", bund.classifiers["gbt_secondary"].model, bund.classifiers["gbt_secondary"].meta)
+    assert model_jobs.explain_transactions(spark, FOLDER, bundle=only).first().explainer == "gbt_secondary"
+
+
 def test_log_takes_each_source_row_once_when_a_file_is_added_in_front(spark, tmp_path):
     table = tmp_path / "card_txns.parquet"
     txns = read_table(spark, FOLDER, "card_txns").limit(30).toPandas()
