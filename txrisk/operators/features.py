@@ -166,9 +166,7 @@ def zero_fill(c: Column) -> Column:
 
 def card_feature_columns(df: DataFrame) -> DataFrame:
     """All 49 card features as columns (unfilled) over valid rows, relative stats over this row set."""
-    feats = card_row_features(df)
-    feats = amount_percentile(feats)
-    return amount_zscore(feats)
+    return amount_zscore(card_row_features(amount_percentile(df)))  # the percentile needs a shuffle, so it comes while rows are narrow
 
 
 def card_feature_matrix(df: DataFrame) -> DataFrame:
@@ -296,8 +294,7 @@ def fraud_type_counts(df: DataFrame) -> DataFrame:
 
 def merchant_feature_columns(df: DataFrame) -> DataFrame:
     """All 27 merchant features as columns; rows without an amount stay, with null amount features."""
-    feats = merchant_row_features(df)
-    feats = amount_percentile(feats, keep_unusable=True)
+    feats = merchant_row_features(amount_percentile(df, keep_unusable=True))
     feats = amount_zscore(feats, keep_unusable=True)
     return apply_category_codes(feats, fit_category_codes(df))
 

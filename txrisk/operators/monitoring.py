@@ -165,28 +165,39 @@ def latency_quantiles_approx(events: DataFrame, length: int = 300, slide: int =
     )
 
 
-def alert_points(events: DataFrame, step: int = 60) -> DataFrame:
-    """Condition values per evaluation point t (windows ending at t), one row per (alert, t) that is true."""
-    err = events.select("ts", F.col("status").between(500, 599).alias("bad"))
-    e = pane_aggregate(err, [], [F.count(F.lit(1)).alias("n"), F.count_if("bad").alias("b")], 300, step)
-    e = panes_to_windows(e, 300, step).groupBy("_wstart").agg(F.sum("n").alias("n"), F.sum("b").alias("b"))
-    high_error = e.filter(F.col("b") > F.lit(0.05) * F.col("n")).select(
-        F.lit("high_error_rate").alias("alert"), (F.col("_wstart") + 300).alias("t")
-    )
-    score = events.filter((F.col("endpoint") == "score") & (F.col("status") == 200))
-    h = _histogram_windows(score, [], 300, step)
-    cum = [F.col(f"c{i}") for i in range(len(LATENCY_BOUNDS))]
-    high_latency = h.filter(histogram_quantile(0.95, F.col("n"), cum) > 0.2).select(
-        F.lit("high_scoring_latency").alias("alert"), (F.col("_wstart") + 300).alias("t")
-    )
-    pred = events.filter(F.col("prediction").isNotNull())
-    p = pane_aggregate(pred, [], [F.count(F.lit(1)).alias("n"), F.count_if(F.col("prediction") == 1).alias("p")], 900, step)
-    p = panes_to_windows(p, 900, step).groupBy("_wstart").agg(F.sum("n").alias("n"), F.sum("p").alias("p"))
-    spike = p.filter(F.col("p") > F.lit(0.20) * F.col("n")).select(F.lit("fraud_rate_spike").alias("alert"), (F.col("_wstart") + 900).alias("t"))
-    return high_error.unionByName(high_latency).unionByName(spike)
+#: For each alert: seconds before an evaluation point that its condition looks at, and that it must hold before it fires.
+LOOKS_BACK = {"high_error_rate": 300, "high_scoring_latency": 300, "fraud_rate_spike": 900}
+FOR_SECONDS = {"high_error_rate": 300, "high_scoring_latency": 300, "fraud_rate_spike": 600}
 
 
-FOR_SECONDS = {"high_error_rate": 300, "high_scoring_latency": 300, "fraud_rate_spike": 600}
+def alert_points(events: DataFrame, step: int = 60) -> DataFrame:
+    """One row (alert, t) for each evaluation point at which an alert's condition holds.
+
+    Events are read once and summed into panes with the counts of all conditions. Each
+    pane then adds to the evaluation points that look back on it.
+    """
+    is_score = (F.col("endpoint") == "score") & (F.col("status") == 200)
+    counts = {
+        "n": F.lit(True), "errors": F.col("status").between(500, 599), "scored": is_score,
+        **{f"c{i}": is_score & (F.col("duration_seconds") <= b) for i, b in enumerate(LATENCY_BOUNDS)},
+        "predicted": F.col("prediction").isNotNull(), "positive": F.col("prediction") == 1,
+    }
+    pane = math.gcd(step, *LOOKS_BACK.values())
+    panes = pane_aggregate(events, [], [F.count_if(x).alias(name) for name, x in counts.items()], pane, pane)
+
+    def points(alert: str, length: int) -> Column:
+        first, last = F.ceil((F.col("_pane") + pane) / step) * step, F.floor((F.col("_pane") + length) / step) * step
+        return F.transform(F.sequence(first, last, F.lit(step).cast("long")), lambda t: F.struct(F.lit(alert).alias("alert"), t.alias("t")))
+
+    seen = panes.withColumn("_at", F.explode(F.concat(*[points(alert, length) for alert, length in LOOKS_BACK.items()])))
+    sums = seen.groupBy("_at.alert", "_at.t").agg(*[F.sum(name).alias(name) for name in counts])
+    cum = [F.col(f"c{i}") for i in range(len(LATENCY_BOUNDS))]
+    holds = {
+        "high_error_rate": F.col("errors") > F.lit(0.05) * F.col("n"),
+        "high_scoring_latency": F.when(F.col("scored") > 0, histogram_quantile(0.95, F.col("scored"), cum) > 0.2),
+        "fraud_rate_spike": F.col("positive") > F.lit(0.20) * F.col("predicted"),
+    }
+    return sums.where(F.coalesce(*[F.when(F.col("alert") == alert, x) for alert, x in holds.items()])).select("alert", "t")
 
 
 def sustained_alerts(events: DataFrame, step: int = 60, hold: dict[str, int] | None = None) -> DataFrame:

@@ -60,8 +60,7 @@ def read_with_position(spark: SparkSession, folder: str, name: str, keep_source:
         "_file",
         (F.sum("_n").over(Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"),
     ).fillna(0, subset=["_offset"])
-    # One row per input file: bounded by the file count, so broadcasting it is safe.
-    placed = df.join(F.broadcast(offsets), "_file").withColumn("position", (F.col("_offset") + F.col("_row")).cast("long")).drop("_offset")
+    placed = df.join(offsets, "_file").withColumn("position", (F.col("_offset") + F.col("_row")).cast("long")).drop("_offset")
     if keep_source:
         return placed.withColumnsRenamed({"_file": "source_file", "_row": "source_row"})
     return placed.drop("_file", "_row")

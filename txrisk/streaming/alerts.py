@@ -19,13 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
-from txrisk.operators.monitoring import FOR_SECONDS, LATENCY_BOUNDS
+from txrisk.operators.monitoring import FOR_SECONDS, LATENCY_BOUNDS, LOOKS_BACK
 
 STEP = 60
 HOUR = 3600
-#: Seconds before an evaluation point that its condition looks at.
-LOOKS_BACK = {"high_error_rate": 300, "high_scoring_latency": 300, "fraud_rate_spike": 900}
-
 STORE = "spark.sql.streaming.stateStore.providerClass"
 
 
