@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import sf_dir
 from txrisk.models import boosting, bundle as bundle_io
-from txrisk.operators import cards
+from txrisk.operators import cards, features, velocity
 from txrisk.plans import cycle_jobs, log_jobs, model_jobs, stream_jobs
 from txrisk.sources.decision_store import DecisionStore
 from txrisk.sources.tables import read_table, read_with_position
@@ -229,3 +229,22 @@ def test_merchant_models_take_values_they_have_not_seen(spark, tmp_path):
     new = rows.withColumn("merchant", F.lit("made-up merchant")).withColumn("location_country", F.lit(None).cast("string"))
     scored = model_jobs.model_scores(bund, rows.unionByName(new)).select("gbt_primary_prob", "anomaly").collect()
     assert len(scored) == 100 and all(0 <= r.gbt_primary_prob <= 1 and 0 < r.anomaly < 1 for r in scored)
+
+    screened = {r.transaction_id: r for r in model_jobs.screen_merchant_transactions(spark, FOLDER, path).collect()}
+    txns = read_table(spark, FOLDER, "merchant_txns")
+    assert len(screened) == txns.select("transaction_id").distinct().count()
+    flags = {r.transaction_id: r for r in features.pattern_flags(txns).collect()}
+    bursts = {r.transaction_id for r in velocity.velocity_flags(txns).collect() if r.velocity}
+    for i, r in screened.items():
+        assert r.patterns == ["velocity"] * (i in bursts) + [p for p in ("amount", "time", "merchant") if flags[i][f"{p}_anomaly"]]
+        assert abs(r.fraud_score - _blend(r.model_scores)) < 1e-12 and r.prediction == int(r.fraud_score > 0.5)
+
+
+def test_every_request_is_answered_and_logged_once(spark, bundle_path, tmp_path):
+    answers = [model_jobs.answer_decision_requests(spark, FOLDER, bundle_path, str(tmp_path / "log"), str(tmp_path / f"rejected-{i}")).collect() for i in range(2)]
+    assert sorted(map(repr, answers[0])) == sorted(map(repr, answers[1])) and len(answers[0]) == read_table(spark, FOLDER, "payloads").count()
+    good, bad = ([r for r in answers[0] if r.status == s] for s in (200, 400))
+    assert len(good) + len(bad) == len(answers[0]) and all(r.error_field and r.fraud_score is None for r in bad)
+    assert all(r.error_field is None and abs(r.fraud_score - _blend(r.model_scores)) < 1e-12 and r.narrative for r in good)
+    assert DecisionStore(spark, str(tmp_path / "log")).decisions().count() == len(good)
+    assert spark.read.parquet(str(tmp_path / "rejected-0")).count() == len(bad)

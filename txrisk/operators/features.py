@@ -233,13 +233,18 @@ def calendar_features(df: DataFrame) -> DataFrame:
     )
 
 
+def pattern_columns() -> dict[str, Column]:
+    """Whether a merchant transaction matches the amount, time and watch-list fraud patterns."""
+    found = {
+        "amount": F.col("amount") > F.col("avg_amount") * 10.0,
+        "time": (F.col("hour") < 6) | (F.col("hour") > 23),
+        "merchant": F.col("merchant").isin(*WATCH_LIST),
+    }
+    return {name: F.coalesce(flag, F.lit(False)) for name, flag in found.items()}
+
+
 def pattern_flags(df: DataFrame) -> DataFrame:
-    return df.select(
-        "transaction_id",
-        F.coalesce(F.col("amount") > F.col("avg_amount") * 10.0, F.lit(False)).alias("amount_anomaly"),
-        F.coalesce((F.col("hour") < 6) | (F.col("hour") > 23), F.lit(False)).alias("time_anomaly"),
-        F.coalesce(F.col("merchant").isin(*WATCH_LIST), F.lit(False)).alias("merchant_anomaly"),
-    )
+    return df.select("transaction_id", *[flag.alias(f"{name}_anomaly") for name, flag in pattern_columns().items()])
 
 
 def category_text(c: str) -> Column:

@@ -224,6 +224,26 @@ def account_risk_rollup(log: DataFrame, resolutions: DataFrame, cards: DataFrame
     return per_account.join(accounts.select("account_id", "credit_limit"), "account_id", "left").select("account_id", "credit_limit", *counts, money)
 
 
+def policy_change_impact(log: DataFrame, resolutions: DataFrame, review_bar: float = 0.40, decline_bar: float = 0.75) -> DataFrame:
+    """How decisions, money and known outcomes would move between actions under other score bars.
+
+    A large amount lowers the bar for a review, and a recent delinquency lowers both.
+    """
+    large = F.when(F.col("amount") >= 3000.0, 0.15).otherwise(0.0)
+    delinquent = F.when(F.array_contains(F.from_json("reason_codes", "array<string>"), "RECENT_DELINQUENCY"), 0.15).otherwise(0.0)
+    score = F.col("fraud_score")
+    proposed = F.when(score >= F.lit(decline_bar) - delinquent, "decline").when(score >= F.lit(review_bar) - large - delinquent, "step_up_review").otherwise("approve")
+    amount = F.col("amount").cast(MONEY)
+    moved = dl.current_labels(log, resolutions).groupBy(F.col("action").alias("current_action"), proposed.alias("proposed_action"))
+    return moved.agg(
+        F.count(F.lit(1)).alias("decision_count"),
+        round_half_up(F.sum(amount), 2).alias("total_amount"),
+        F.count_if(F.col("label")).alias("known_fraud_count"),
+        F.count_if(~F.col("label")).alias("known_good_count"),
+        round_half_up(F.coalesce(F.sum(F.when(F.col("label"), amount)), F.lit(0).cast(MONEY)), 2).alias("known_fraud_amount"),
+    )
+
+
 def psi_reference(baseline: list[int], recent: list[int]) -> float:
     """Plain-Python PSI over ten bucket counts (used to check the Spark job)."""
     b_tot, r_tot = sum(baseline), sum(recent)

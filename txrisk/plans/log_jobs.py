@@ -119,6 +119,11 @@ def model_drift_by_member(spark: SparkSession, folder: str, as_of: float = DEFAU
     return reports.member_drift(spark, _two_weeks(spark, folder, as_of), [*DEFAULT_WEIGHTS], as_of)
 
 
+def policy_change_impact(spark: SparkSession, folder: str, review_bar: float = 0.40, decline_bar: float = 0.75) -> DataFrame:
+    """Replay the log under proposed score bars: what would move between approve, review and decline."""
+    return reports.policy_change_impact(_log(spark, folder), _res(spark, folder), review_bar, decline_bar)
+
+
 def account_risk_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Decisions, declines, open reviews and confirmed fraud money of each account, next to its credit limit."""
     cards, accounts = read_table(spark, folder, "card_txns"), read_table(spark, folder, "accounts")
@@ -421,6 +426,18 @@ SELECT member, round(coalesce(psi, 0), 4) AS psi,
 FROM members LEFT JOIN t USING (member)
 """
 
+POLICY_CHANGE_IMPACT_SQL = f"""
+WITH {_LABELLED_CTE},
+d AS (SELECT *, CASE WHEN amount >= 3000 THEN 0.15::DOUBLE ELSE 0::DOUBLE END AS large,
+      CASE WHEN list_contains(from_json(reason_codes, '["VARCHAR"]'), 'RECENT_DELINQUENCY') THEN 0.15::DOUBLE ELSE 0::DOUBLE END AS late FROM labelled)
+SELECT action AS current_action,
+  CASE WHEN fraud_score >= 0.75::DOUBLE - late THEN 'decline' WHEN fraud_score >= 0.4::DOUBLE - large - late THEN 'step_up_review' ELSE 'approve' END AS proposed_action,
+  count(*) AS decision_count, round(sum(amount::DECIMAL(38, 10)), 2)::DOUBLE AS total_amount,
+  count(*) FILTER (WHERE label) AS known_fraud_count, count(*) FILTER (WHERE NOT label) AS known_good_count,
+  round(coalesce(sum(amount::DECIMAL(38, 10)) FILTER (WHERE label), 0), 2)::DOUBLE AS known_fraud_amount
+FROM d GROUP BY 1, 2
+"""
+
 ACCOUNT_RISK_ROLLUP_SQL = """
 WITH owner AS (SELECT transaction_id, min(account_id) AS account_id FROM card_txns WHERE account_id IS NOT NULL AND transaction_id IS NOT NULL
                GROUP BY transaction_id HAVING count(DISTINCT account_id) = 1),
@@ -438,6 +455,7 @@ GROUP BY o.account_id
 ORACLE_SQL = {
     "model_drift_by_member": MODEL_DRIFT_BY_MEMBER_SQL,
     "account_risk_rollup": ACCOUNT_RISK_ROLLUP_SQL,
+    "policy_change_impact": POLICY_CHANGE_IMPACT_SQL,
     "approval_funnel": APPROVAL_FUNNEL_SQL,
     "score_decile_summary": SCORE_DECILE_SUMMARY_SQL,
     "loss_by_decile": LOSS_BY_DECILE_SQL,

@@ -26,8 +26,9 @@ from txrisk.functions import rules
 from txrisk.functions.blend import DEFAULT_WEIGHTS, HYBRID_MODEL_WEIGHT, HYBRID_RULE_WEIGHT, weighted_blend
 from txrisk.models import boosting, bundle as bundle_io, featurize, isolation
 from txrisk.models.trees import expected_value, leaf_rules, split_importance, tree_shap
-from txrisk.operators import cards, evaluation, sampling
-from txrisk.schemas import CONTRIBUTION_TYPE
+from txrisk.operators import cards, evaluation, features, sampling, velocity
+from txrisk.plans.io_jobs import ingest_decision_requests
+from txrisk.schemas import CONTRIBUTION_TYPE, V_COLS
 from txrisk.session import ship_package, work_path
 from txrisk.sources.decision_store import DecisionStore
 from txrisk.sources.tables import read_table, read_with_position
@@ -506,8 +507,8 @@ def training_run_history(spark: SparkSession, folder: str, bundle: str | None =
 # ---------------------------------------------------------------- decisions
 
 
-def decide(b: bundle_io.Bundle, rows: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Blend, explain, apply the policy and narrate; `rows` must be valid card rows."""
+def decide(b: bundle_io.Bundle, rows: DataFrame, accounts: DataFrame | None) -> DataFrame:
+    """Blend, explain, apply the policy and narrate; `rows` must be valid card rows, with their account fields if there are no `accounts`."""
     scored = model_scores(b, rows)
     members = member_columns(b)
     fraud, _ = weighted_blend(members, DEFAULT_WEIGHTS)
@@ -517,7 +518,7 @@ def decide(b: bundle_io.Bundle, rows: DataFrame, accounts: DataFrame) -> DataFra
     else:
         scored = scored.withColumn("contributions", rules.rule_explanation().cast(CONTRIBUTION_TYPE))
     anomaly = F.col("anomaly") if b.forest is not None else F.lit(0.0)
-    decided = cards.apply_policy(cards.attach_accounts(scored, accounts), anomaly=anomaly)
+    decided = cards.apply_policy(scored if accounts is None else cards.attach_accounts(scored, accounts), anomaly=anomaly)
     return decided.withColumn(
         "narrative",
         contrib.narrative(F.col("transaction_id"), F.col("action"), F.col("risk_tier"), F.col("reason_codes"), F.col("contributions"), F.col("fraud_score")),
@@ -598,3 +599,41 @@ def backfill_decision_log(
         "id", "transaction_id", "created_at", "amount", "fraud_score", "action", "risk_tier", "reason_codes", "model_scores",
         "credit_limit_current", "credit_limit_recommended", "is_actual_fraud", "analyst_verdict", "resolved_at",
     )
+
+
+def answer_decision_requests(
+    spark: SparkSession, folder: str, bundle: str | None = None, log_path: str | None = None, quarantine: str | None = None
+) -> DataFrame:
+    """The answer to every raw decision request: status 200 and the decision, or 400 and the field at fault.
+
+    Rejected requests go to the quarantine. Decisions are logged once, also if the job runs again.
+    """
+    ship_package(spark)
+    b = ensure_bundle(spark, folder, "card", bundle)
+    requests = ingest_decision_requests(spark, folder, quarantine)
+    received = read_table(spark, folder, "payloads").select("request_id", (F.unix_micros("received_at") / F.lit(1e6)).alias("created_at"))
+    accepted = requests.where("status = 'accepted'").join(received, "request_id").select("*", *[F.col("v")[i].alias(c) for i, c in enumerate(V_COLS)])
+    decided = decide(b, accepted, None).select("request_id", "created_at", "amount", *DECISION_COLUMNS)
+    decided = _materialise(decided, work_path(spark, "answers", fresh=True))
+
+    store = DecisionStore(spark, log_path or work_path(spark, "request_log", hashlib.sha1(folder.encode()).hexdigest()[:12]))
+    sourced = decided.withColumns({"source_file": F.lit("requests"), "source_row": F.col("request_id"), "is_actual_fraud": F.lit(None).cast("boolean")})
+    store.append(store.not_logged(sourced))
+    columns = [c for c in DECISION_COLUMNS if c not in ("adjustment_pct", "contributions")]
+    answers = decided.select("request_id", F.lit(200).alias("status"), F.lit(None).cast("string").alias("error_field"), *columns)
+    rejected = requests.where("status = 'rejected'").select("request_id", F.lit(400).alias("status"), "error_field")
+    return answers.unionByName(rejected, allowMissingColumns=True)
+
+
+def screen_merchant_transactions(spark: SparkSession, folder: str, bundle: str | None = None) -> DataFrame:
+    """Score each merchant transaction with the saved merchant models and list the fraud patterns that it matches."""
+    ship_package(spark)
+    b = ensure_bundle(spark, folder, "merchant", bundle)
+    rows = read_table(spark, folder, "merchant_txns").dropDuplicates(["transaction_id"])
+    bursts = velocity.velocity_flags(rows).select(F.col("transaction_id").alias("_id"), F.col("velocity").alias("_velocity"))
+    members = member_columns(b)
+    score, _ = weighted_blend(members, DEFAULT_WEIGHTS)
+    flags = {"velocity": F.coalesce("_velocity", F.lit(False))} | features.pattern_columns()
+    patterns = F.array_compact(F.array(*[F.when(flag, F.lit(name)) for name, flag in flags.items()]))
+    scored = model_scores(b, rows).join(bursts, F.col("transaction_id") == F.col("_id"), "left")
+    return scored.select("transaction_id", "user_id", scores_map(members).alias("model_scores"), score.alias("fraud_score"), (score > 0.5).cast("int").alias("prediction"), patterns.alias("patterns"))
