@@ -86,6 +86,9 @@ def test_archives_give_back_what_was_written(spark, pages):
     place = index.where("page_id = 2").first()
     reader = warc.BundleReader(place.bundle)
     assert reader.record(place.frame, place.start, place.length)[1] == PAGE.encode()
+    block = warc.record(1, "http://a", b"<p>x", None, False, "2024-01-01T00:00:00Z")
+    assert b"Content-Type: application/http;msgtype=response\r\nContent-Length: 82\r\n\r\nHTTP/1.1 200 OK\r\n" in block and block.endswith(b"\r\n\r\n<p>x\r\n\r\n")
+    assert b"WARC-Profile: http" in warc.record(1, "http://a", b"<p>x", 2, True, "2024-01-01T00:00:00Z")
     assert warc.read_archives(warc.write_archives(pages.limit(0), warc.archive_folder(spark))).count() == 0
 
 

@@ -25,6 +25,8 @@ from txrisk.session import ship_package, work_path
 FRAME_BYTES, BUNDLE_BYTES = 1 << 20, 64 << 20
 #: Marks of the Zstandard seekable format: a frame to skip, and the end of a seek table.
 SKIPPED_FRAME, SEEK_TABLE_END = 0x184D2A5E, 0x8F92EAB1
+#: What a revisit record says of itself: its payload is equal to an earlier one.
+REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _MANIFEST = "page_id long, bundle string, frame int, start long, length long"
 
 
@@ -41,21 +43,23 @@ def payload_digest(payload: bytes) -> str:
 
 
 def record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, revisit: bool, date: str) -> bytes:
-    """One WARC record. A revisit has no body; its headers keep digest and size of the payload."""
+    """One WARC record. A response holds the page as a server would send it. A revisit has no body; its headers keep digest and size of the payload."""
+    answer = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(payload)
+    block = b"" if revisit else answer + payload
     headers = [
         ("WARC-Type", "revisit" if revisit else "response"), ("WARC-Record-ID", f"<urn:uuid:{uuid.uuid4()}>"), ("WARC-Date", date),
-        ("WARC-Target-URI", " ".join((url or "").split())), ("WARC-Payload-Digest", f"sha1:{payload_digest(payload)}"), ("X-Payload-Length", len(payload)),
-        ("X-Page-ID", "" if page_id is None else page_id), ("X-Refers-To-Page-ID", "" if refers_to is None else refers_to),
-        ("Content-Type", "text/html; charset=utf-8"), ("Content-Length", 0 if revisit else len(payload)),
+        ("WARC-Target-URI", " ".join((url or "").split())), ("WARC-Payload-Digest", f"sha1:{payload_digest(payload)}"), *[("WARC-Profile", REVISIT_PROFILE)] * revisit,
+        ("X-Payload-Length", len(payload)), ("X-Page-ID", "" if page_id is None else page_id), ("X-Refers-To-Page-ID", "" if refers_to is None else refers_to),
+        ("Content-Type", "application/http;msgtype=response"), ("Content-Length", len(block)),
     ]
-    return "".join(["WARC/1.1\r\n", *(f"{k}: {v}\r\n" for k, v in headers), "\r\n"]).encode() + (b"" if revisit else payload) + b"\r\n\r\n"
+    return "".join(["WARC/1.1\r\n", *(f"{k}: {v}\r\n" for k, v in headers), "\r\n"]).encode() + block + b"\r\n\r\n"
 
 
 def parse_record(data: bytes) -> tuple[dict[str, str], bytes]:
-    """Headers and body of the record that `data` begins with."""
+    """Headers and payload of the record that `data` begins with."""
     head, _, rest = data.partition(b"\r\n\r\n")
     headers = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-    return headers, rest[: int(headers["Content-Length"])]
+    return headers, rest[: int(headers["Content-Length"])].partition(b"\r\n\r\n")[2]
 
 
 class BundleWriter:
