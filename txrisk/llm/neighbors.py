@@ -24,8 +24,10 @@ from txrisk.session import ship_package
 PROJECTIONS, WIDTH = 5, 1.4
 #: Hash tables, and buckets that a query visits in each.
 TABLES, PROBES = 12, 40
-#: Index rows and queries that a task holds at a time.
-INDEX_BLOCK, QUERY_BLOCK = 8192, 4096
+#: Numbers in the index vectors, and queries, that a task holds at a time. Every query meets every block, so few large ones are best.
+INDEX_NUMBERS, QUERY_BLOCK = 1 << 22, 1024
+#: Queries whose products with a block are held at a time.
+PRODUCTS_HELD = 32
 
 
 class Hashing:
@@ -84,9 +86,9 @@ def nearest(vectors: DataFrame, every: int = 20, k: int = 20, tables: int = TABL
     spark = vectors.sparkSession
     ship_package(spark)
     rows = stored(usable(vectors).groupBy("vec_id").agg(F.max("vector").alias("vector")), "vectors")
-    about = rows.agg(F.count("*").alias("n"), F.max(F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x))).alias("longest")).first()
+    about = rows.agg(F.count("*").alias("n"), F.max(F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x))).alias("longest"), F.coalesce(F.max(F.size("vector")), F.lit(1)).alias("d")).first()
     n, longest = about.n, (about.longest or 1.0) * (1 + 1e-12)
-    blocks, parts = 1 + n // INDEX_BLOCK, 1 + n // every // QUERY_BLOCK
+    blocks, parts = 1 + n * about.d // INDEX_NUMBERS, 1 + n // every // QUERY_BLOCK
     least = min(k, max(n - 1, 0))
 
     def search(left: pa.Table, right: pa.Table) -> pa.Table:
@@ -101,7 +103,10 @@ def nearest(vectors: DataFrame, every: int = 20, k: int = 20, tables: int = TABL
                 order = np.argsort(bucket, kind="stable")
                 visited = hashing.probes(points, table, probes)
                 lookups.append((order, np.searchsorted(bucket[order], visited), np.searchsorted(bucket[order], visited, "right")))
+            slack = 1e-10 * longest * np.linalg.norm(queries, axis=1)  # far above the rounding errors of a matrix product
             for i, (query_id, query) in enumerate(zip(asked, queries, strict=True)):
+                if i % PRODUCTS_HELD == 0:
+                    products = queries[i : i + PRODUCTS_HELD] @ base.T
                 met = np.full(len(ids), probes is None)
                 for order, first, last in lookups:
                     for a, b in zip(first[i], last[i], strict=True):
@@ -109,6 +114,9 @@ def nearest(vectors: DataFrame, every: int = 20, k: int = 20, tables: int = TABL
                 met = np.flatnonzero(met & (ids != query_id))
                 if len(met) < min(least, len(ids) - 1):
                     met = np.flatnonzero(ids != query_id)
+                near = products[i % PRODUCTS_HELD][met]
+                if len(met) > k:
+                    met = met[near >= np.partition(near, len(met) - k)[len(met) - k] - slack[i]]
                 score = (base[met] * query).sum(axis=1)
                 best = np.lexsort((ids[met], -score))[:k]
                 for column, values in zip(found, (np.full(len(best), query_id), ids[met[best]], score[best]), strict=True):
