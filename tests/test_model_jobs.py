@@ -16,7 +16,7 @@ from tests.conftest import sf_dir
 from txrisk.models import boosting, bundle as bundle_io
 from txrisk.operators import cards, features, velocity
 from txrisk.plans import cycle_jobs, log_jobs, model_jobs, stream_jobs
-from txrisk.sources.decision_store import DecisionStore
+from txrisk.sources.decision_store import ROWS_PER_FILE, DecisionStore
 from txrisk.sources.tables import read_table, read_with_position
 
 FOLDER = sf_dir("sf0.01")
@@ -246,5 +246,6 @@ def test_every_request_is_answered_and_logged_once(spark, bundle_path, tmp_path)
     good, bad = ([r for r in answers[0] if r.status == s] for s in (200, 400))
     assert len(good) + len(bad) == len(answers[0]) and all(r.error_field and r.fraud_score is None for r in bad)
     assert all(r.error_field is None and abs(r.fraud_score - _blend(r.model_scores)) < 1e-12 and r.narrative for r in good)
-    assert DecisionStore(spark, str(tmp_path / "log")).decisions().count() == len(good)
+    logged = DecisionStore(spark, str(tmp_path / "log")).decisions().select("id").collect()
+    assert len(logged) == len(set(logged)) == len(good) and max(r.id for r in logged) < 1000 * ROWS_PER_FILE
     assert spark.read.parquet(str(tmp_path / "rejected-0")).count() == len(bad)

@@ -30,7 +30,7 @@ from txrisk.operators import cards, evaluation, features, sampling, velocity
 from txrisk.plans.io_jobs import ingest_decision_requests
 from txrisk.schemas import CONTRIBUTION_TYPE, V_COLS
 from txrisk.session import ship_package, work_path
-from txrisk.sources.decision_store import DecisionStore
+from txrisk.sources.decision_store import ROWS_PER_FILE, DecisionStore
 from txrisk.sources.tables import read_table, read_with_position
 
 SEED = 42
@@ -617,7 +617,10 @@ def answer_decision_requests(
     decided = _materialise(decided, work_path(spark, "answers", fresh=True))
 
     store = DecisionStore(spark, log_path or work_path(spark, "request_log", hashlib.sha1(folder.encode()).hexdigest()[:12]))
-    sourced = decided.withColumns({"source_file": F.lit("requests"), "source_row": F.col("request_id"), "is_actual_fraud": F.lit(None).cast("boolean")})
+    # Request ids can be larger than the rows of a file, so each range of them counts as a file of its own.
+    number = F.shiftright("request_id", ROWS_PER_FILE.bit_length() - 1)
+    source = {"source_file": F.concat(F.lit("requests-"), number.cast("string")), "source_row": F.pmod("request_id", F.lit(ROWS_PER_FILE))}
+    sourced = decided.withColumns(source | {"is_actual_fraud": F.lit(None).cast("boolean")})
     store.append(store.not_logged(sourced))
     columns = [c for c in DECISION_COLUMNS if c not in ("adjustment_pct", "contributions")]
     answers = decided.select("request_id", F.lit(200).alias("status"), F.lit(None).cast("string").alias("error_field"), *columns)
