@@ -89,6 +89,23 @@ def test_isolation_path_constants():
     assert abs(isolation.c_factor(256) - (2 * (math.log(255) + 0.5772156649) - 2 * 255 / 256)) < 1e-12
 
 
+def test_isolation_constants_are_worked_out_for_nodes_not_rows(monkeypatch):
+    X = np.random.default_rng(3).normal(size=(3000, 4))
+    f, t, le, ri, sz = (np.array(c) for c in list(zip(*isolation.grow_tree(X[:64], np.random.default_rng(4), 6)))[1:])
+    forest = isolation.Forest([f], [t], [le], [ri], [sz], 64)
+    calls, plain = [], isolation.c_factor
+    monkeypatch.setattr(isolation, "c_factor", lambda n: calls.append(n) or plain(n))
+    lengths = isolation.path_lengths(forest, X)
+    assert len(calls) <= len(sz) + 1
+
+    def length(x, node=0, depth=0):
+        if f[node] < 0:
+            return depth + plain(sz[node])
+        return length(x, le[node] if x[f[node]] < t[node] else ri[node], depth + 1)
+
+    assert np.array_equal(lengths, [length(x) for x in X])
+
+
 @pytest.fixture(scope="module")
 def toy(spark):
     # Made-up two-feature data: the label follows the first feature, with noise.
