@@ -10,7 +10,7 @@ import pytest
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 
-from txrisk.models import boosting, isolation
+from txrisk.models import boosting, isolation, newton
 from txrisk.models.trees import Ensemble, Tree, expected_value, leaf_rules, margins, read_mllib_ensemble, tree_shap
 
 
@@ -84,6 +84,36 @@ def test_kept_trees_do_not_depend_on_the_first_budget(spark, toy, tmp_path):
     assert len(fits[0].history) == min(fits[0].best + 3, 16)
 
 
+def test_no_tree_is_grown_twice_and_partitions_do_not_matter(spark, toy, tmp_path, monkeypatch):
+    grown, plain = [], newton.Growth._next_tree
+    monkeypatch.setattr(newton.Growth, "_next_tree", lambda self: grown.append(len(self.trees)) or plain(self))
+    p = boosting.GBTParams(max_depth=3, max_trees=30, patience=4, first_budget=3)
+    one = boosting.fit_with_early_stopping(toy, toy, p, None, str(tmp_path / "one"))
+    assert grown == list(range(len(one.history))) and len(one.history) == min(one.best + 4, 30)
+    two = boosting.fit_with_early_stopping(toy.repartition(5, "a"), toy, p, None, str(tmp_path / "two"))
+    assert one.history == two.history
+    for a, b in zip(one.ensemble.trees, two.ensemble.trees):
+        assert all(np.array_equal(getattr(a, f), getattr(b, f)) for f in ("feature", "threshold", "value", "cover"))
+
+    scored = boosting.model_log_odds(one.model, toy).select("features", "raw_margin").collect()
+    X = np.array([r.features.toArray() for r in scored])
+    assert one.model.getNumTrees == one.best and np.allclose(2.0 * margins(one.ensemble, X), [r.raw_margin for r in scored], atol=1e-9)
+    assert all(t.cover[0] == len(X) for t in one.ensemble.trees)
+
+
+def test_auc_of_every_round_counts_all_pairs(spark, toy, tmp_path, monkeypatch):
+    ens = boosting.fit_with_early_stopping(toy, toy, boosting.GBTParams(max_depth=2, max_trees=5), None, str(tmp_path / "m")).ensemble
+    rows = toy.collect()
+    X, y = np.array([r.features.toArray() for r in rows]), np.array([r.label for r in rows])
+    monkeypatch.setattr(boosting, "RANGE_ROWS", 70)
+    found = {r.round: r.validation_auc for r in boosting.prefix_auc(toy, ens, 1).collect()}
+    assert set(found) == set(range(2, len(ens.trees) + 1))
+    for r, auc in found.items():
+        s = margins(ens.head(r), X)
+        gap = s[y == 1][:, None] - s[y == 0][None, :]
+        assert abs(auc - ((gap > 0).sum() + (gap == 0).sum() / 2) / gap.size) < 1e-12
+
+
 def test_isolation_path_constants():
     assert isolation.c_factor(1) == 0.0 and isolation.c_factor(2) == 1.0
     assert abs(isolation.c_factor(256) - (2 * (math.log(255) + 0.5772156649) - 2 * 255 / 256)) < 1e-12
