@@ -101,6 +101,15 @@ def test_no_tree_is_grown_twice_and_partitions_do_not_matter(spark, toy, tmp_pat
     assert all(t.cover[0] == len(X) for t in one.ensemble.trees)
 
 
+def test_training_rows_are_kept_without_another_encoding(spark, toy):
+    growth = newton.Growth(toy, boosting.GBTParams(max_depth=2), None)
+    first = growth.rows.getStorageLevel()
+    growth.grow_to(2)  # the second tree keeps rows with new margins
+    for level in (first, growth.rows.getStorageLevel()):
+        assert level.useMemory and level.useDisk and level.deserialized
+    growth.close()
+
+
 def test_auc_of_every_round_counts_all_pairs(spark, toy, tmp_path, monkeypatch):
     ens = boosting.fit_with_early_stopping(toy, toy, boosting.GBTParams(max_depth=2, max_trees=5), None, str(tmp_path / "m")).ensemble
     rows = toy.collect()
