@@ -130,3 +130,34 @@ def test_merchant_matrix_keeps_rows_without_an_amount(spark):
     out = {r.transaction_id: r.features for r in features.merchant_feature_matrix(rows.unionByName(unset)).collect()}
     assert len(out) == 7
     assert out["no_amount"][features.MERCHANT_FEATURES.index("amount_percentile")] == 0.0
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_frozen_percentile_is_searched_without_a_join(spark):
+    from txrisk.models.featurize import _with_percentile
+
+    inf = math.inf
+    given = [-1.0, -0.0, 0.0, 1.0, 2.5, 4.0, 9.0, inf, math.nan, None]
+    rows = spark.createDataFrame([(i, v) for i, v in enumerate(given)], "i int, x double")
+    for points, probs, want in (
+        ([0.0, 1.0, 4.0], [0.2, 0.5, 1.0], [0.0, 0.2, 0.2, 0.5, 0.75, 1.0, 1.0, 1.0, None, None]),
+        ([0.0, 4.0, inf], [0.2, 0.6, 1.0], [0.0, 0.2, 0.2, 0.3, 0.45, 0.6, 0.6, 1.0, None, None]),
+        ([2.5], [1.0], [0.0, 0.0, 0.0, 0.0, 1.0, 1.0, 1.0, 1.0, None, None]),
+        ([], [], [0.5] * 8 + [None, None]),
+    ):
+        out = _with_percentile(rows, "x", points, probs, "p")
+        found = [r.p for r in out.orderBy("i").collect()]
+        assert all(a == b or a is not None and b is not None and abs(a - b) < 1e-12 for a, b in zip(found, want)), found
+        assert "Join" not in _plan(out)
+
+
+def test_wide_expressions_are_compiled_only_while_asked_for(spark):
+    from txrisk.session import METHOD_CONF, compiled_expressions
+
+    before = spark.conf.get(METHOD_CONF)
+    with compiled_expressions(spark):
+        assert int(spark.conf.get(METHOD_CONF)) == 8000
+    assert spark.conf.get(METHOD_CONF) == before
